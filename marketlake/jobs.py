@@ -9,14 +9,24 @@ are repeatable.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlake.plans import reports
-from marketlake.sources.tables import read_shop
+from marketlake.operators import quality
+from marketlake.plans import loading, publish, reports
+from marketlake.schema import SHOP_SPECS
+from marketlake.session import scratch_path
+from marketlake.sources.store import FolderStore
+from marketlake.sources.tables import read_shop, read_table, table_path
 
 #: The fixed "today" used by jobs whose result depends on the current date.
 AS_OF_DATE = "2026-01-01"
 
+#: The fixed load time used for defaults, so that reruns give equal rows.
+LOAD_TIME = dt.datetime(2026, 1, 1)
+
 
 # The ten reports -----------------------------------------------------------
 
@@ -58,3 +68,117 @@ def negative_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_sales(read_shop(spark, root))
+
+
+# Integrity checks ----------------------------------------------------------
+
+def _signups(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "user_signups")
+
+
+def check_types(spark: SparkSession, root: str) -> DataFrame:
+    shop = read_shop(spark, root)
+    signups = loading.signup_row_violations(_signups(spark, root)).where(
+        F.col("rule").isin("length", "type"))
+    return (quality.union_all([signups, quality.stored_length_violations(shop)])
+            .select("table_name", "row_key", "column_name").distinct())
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(read_shop(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(read_shop(spark, root))
+
+
+def check_domain(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_domain(read_shop(spark, root))
+
+
+def check_time_order(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_time_order(read_shop(spark, root))
+
+
+def check_distinct_parties(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_distinct_parties(read_shop(spark, root))
+
+
+def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_key(read_shop(spark, root))
+
+
+def shop_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Write the violation table and per-rule totals; the shop tables stay untouched."""
+    store = FolderStore(spark, scratch_path(spark, "shop-integrity-audit"))
+    violations = quality.integrity_audit(read_shop(spark, root))
+    store.replace("violations", violations)
+    written = store.read("violations")
+    store.replace("violation_counts",
+                  written.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations")))
+    return written
+
+
+# Loads ---------------------------------------------------------------------
+
+def _store(spark: SparkSession, root: str, name: str, *bases: str) -> FolderStore:
+    return FolderStore(spark, scratch_path(spark, name),
+                       bases={b: table_path(root, b) for b in bases})
+
+
+def assign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return loading.assign_keys(_signups(spark, root), read_table(spark, root, "users"))
+
+
+def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
+    return loading.apply_defaults(_signups(spark, root), now=LOAD_TIME)
+
+
+def load_users(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "load-users", "users")
+    return loading.load_users(spark, _signups(spark, root), store, now=LOAD_TIME)
+
+
+def quarantine_user_signups(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "quarantine-user-signups", "users")
+    return loading.quarantine_user_signups(spark, _signups(spark, root), store, now=LOAD_TIME)
+
+
+def _load(spark: SparkSession, root: str, name: str, parents: tuple[str, ...]) -> DataFrame:
+    store = _store(spark, root, f"load-{name}")
+    return loading.load_table(spark, name, read_table(spark, root, name), store,
+                              {p: read_table(spark, root, p) for p in parents})
+
+
+def load_products(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "products", ("users",))
+
+
+def load_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "purchases", ("users", "products"))
+
+
+def load_payments(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "payments", ("purchases",))
+
+
+def load_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "reviews", ("purchases", "users"))
+
+
+def load_shop_batch(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "load-shop-batch")
+    tables = {n: read_table(spark, root, n) for n in SHOP_SPECS}
+    return loading.load_shop_batch(spark, tables, store)
+
+
+def upsert_purchase_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the status feed into a store whose purchases start as the given table."""
+    store = _store(spark, root, "upsert-purchase-updates", "purchases")
+    return loading.upsert_purchase_updates(spark, store,
+                                           read_table(spark, root, "purchase_updates"))
+
+
+def publish_report_tables(spark: SparkSession, root: str) -> DataFrame:
+    store = FolderStore(spark, scratch_path(spark, "published-reports"))
+    return publish.publish_report_tables(read_shop(spark, root), store, as_of=AS_OF_DATE)
