@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import quality
-from marketlake.plans import loading, publish, reports
+from marketlake.plans import analytics, loading, publish, reports
 from marketlake.schema import SHOP_SPECS
 from marketlake.session import scratch_path
 from marketlake.sources.store import FolderStore
@@ -182,3 +182,141 @@ def upsert_purchase_updates(spark: SparkSession, root: str) -> DataFrame:
 def publish_report_tables(spark: SparkSession, root: str) -> DataFrame:
     store = FolderStore(spark, scratch_path(spark, "published-reports"))
     return publish.publish_report_tables(read_shop(spark, root), store, as_of=AS_OF_DATE)
+
+
+# Analytics -----------------------------------------------------------------
+
+def overpaid_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.overpaid_purchases(read_shop(spark, root))
+
+
+def seller_mismatch_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.seller_mismatch_purchases(read_shop(spark, root))
+
+
+def resold_products(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.resold_products(read_shop(spark, root))
+
+
+def purchases_without_payment(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.purchases_without_payment(read_shop(spark, root))
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.payment_reconciliation(read_shop(spark, root))
+
+
+def payment_method_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.payment_method_summary(read_shop(spark, root))
+
+
+def payment_status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.payment_status_by_month(read_shop(spark, root))
+
+
+def failed_payment_recovery(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.failed_payment_recovery(read_shop(spark, root))
+
+
+def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.seller_scorecard(read_shop(spark, root))
+
+
+def buyer_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.buyer_summary(read_shop(spark, root))
+
+
+def cancellation_rate_by_seller(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cancellation_rate_by_seller(read_shop(spark, root))
+
+
+def repeat_buyer_seller_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.repeat_buyer_seller_pairs(read_shop(spark, root))
+
+
+def user_rating_drift(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.user_rating_drift(read_shop(spark, root))
+
+
+def users_without_activity(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.users_without_activity(read_shop(spark, root))
+
+
+def suspicious_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.suspicious_reviews(read_shop(spark, root))
+
+
+def mutual_review_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.mutual_review_pairs(read_shop(spark, root))
+
+
+def review_rating_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.review_rating_by_category(read_shop(spark, root))
+
+
+def review_coverage_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.review_coverage_by_month(read_shop(spark, root))
+
+
+def price_band_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.price_band_histogram(read_shop(spark, root))
+
+
+def product_snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.product_snapshot_as_of(read_shop(spark, root))
+
+
+def category_price_stats(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.category_price_stats(read_shop(spark, root))
+
+
+def stale_listings(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.stale_listings(read_shop(spark, root), as_of=AS_OF_DATE)
+
+
+def stale_pending_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.stale_pending_purchases(read_shop(spark, root), as_of=AS_OF_DATE)
+
+
+def duplicate_user_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.duplicate_user_contacts(read_shop(spark, root))
+
+
+def purchase_status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.purchase_status_by_month(read_shop(spark, root))
+
+
+def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.buyer_cohort_retention(read_shop(spark, root))
+
+
+def daily_revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_revenue_running_total(read_shop(spark, root))
+
+
+def seller_sales_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.seller_sales_concentration(read_shop(spark, root))
+
+
+def seller_rank_in_category(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.seller_rank_in_category(read_shop(spark, root))
+
+
+def top_sellers_per_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_sellers_per_month(read_shop(spark, root))
+
+
+def monthly_category_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_category_rollup(read_shop(spark, root))
+
+
+def repeat_purchase_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.repeat_purchase_rate_by_category(read_shop(spark, root))
+
+
+def delivery_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.delivery_lead_time(read_shop(spark, root))
+
+
+def purchase_lifecycle_times(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.purchase_lifecycle_times(read_shop(spark, root))
