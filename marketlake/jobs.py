@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import quality
-from marketlake.plans import analytics, loading, publish, reports
+from marketlake.plans import analytics, estimates, loading, networks, publish, reports
 from marketlake.schema import SHOP_SPECS
 from marketlake.session import scratch_path
 from marketlake.sources.store import FolderStore
@@ -320,3 +320,33 @@ def delivery_lead_time(spark: SparkSession, root: str) -> DataFrame:
 
 def purchase_lifecycle_times(spark: SparkSession, root: str) -> DataFrame:
     return analytics.purchase_lifecycle_times(read_shop(spark, root))
+
+
+# Graphs, estimates, samples --------------------------------------------------
+
+def trade_network_components(spark: SparkSession, root: str) -> DataFrame:
+    return networks.trade_network_components(read_shop(spark, root))
+
+
+def seller_reputation_rank(spark: SparkSession, root: str) -> DataFrame:
+    return networks.seller_reputation_rank(read_shop(spark, root))
+
+
+def approx_monthly_unique_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_monthly_unique_buyers(read_shop(spark, root))
+
+
+def approx_category_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_category_price_quantiles(read_shop(spark, root))
+
+
+def approx_heavy_sellers(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_heavy_sellers(read_shop(spark, root))
+
+
+def stratified_purchase_sample(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.stratified_purchase_sample(read_shop(spark, root))
+
+
+def similar_listing_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.similar_listing_pairs(read_shop(spark, root))
