@@ -20,6 +20,7 @@ from marketlake.schema import SHOP_SPECS
 from marketlake.session import scratch_path
 from marketlake.sources.store import FolderStore
 from marketlake.sources.tables import read_shop, read_table, table_path
+from marketlake.streaming import jobs as streams
 
 #: The fixed "today" used by jobs whose result depends on the current date.
 AS_OF_DATE = "2026-01-01"
@@ -350,3 +351,58 @@ def stratified_purchase_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_listing_pairs(spark: SparkSession, root: str) -> DataFrame:
     return estimates.similar_listing_pairs(read_shop(spark, root))
+
+
+# Streams -------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[FolderStore, str]:
+    base = scratch_path(spark, name)
+    return FolderStore(spark, f"{base}/tables"), f"{base}/checkpoints"
+
+
+def stream_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_dirs(spark, "stream-monthly-sales")
+    return streams.stream_monthly_sales(spark, root, store, ckpt)
+
+
+def stream_category_sales(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_dirs(spark, "stream-category-sales")
+    return streams.stream_category_sales(spark, root, store, ckpt,
+                                         read_table(spark, root, "products"))
+
+
+def stream_purchase_state(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_dirs(spark, "stream-purchase-state")
+    return streams.stream_purchase_state(spark, root, store, ckpt,
+                                         read_table(spark, root, "purchases"))
+
+
+def stream_late_updates(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_dirs(spark, "stream-late-updates")
+    return streams.stream_late_updates(spark, root, store, ckpt)
+
+
+def stream_awaiting_delivery(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_dirs(spark, "stream-awaiting-delivery")
+    return streams.stream_awaiting_delivery(spark, root, store, ckpt)
+
+
+def stream_hourly_payments(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_dirs(spark, "stream-hourly-payments")
+    return streams.stream_hourly_payments(spark, root, store, ckpt)
+
+
+def stream_buyer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_dirs(spark, "stream-buyer-sessions")
+    return streams.stream_buyer_sessions(spark, root, store, ckpt)
+
+
+def stream_negative_review_alerts(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_dirs(spark, "stream-negative-review-alerts")
+    return streams.stream_negative_review_alerts(spark, root, read_shop(spark, root),
+                                                 f"{store.root}/alerts", ckpt)
+
+
+def stream_seller_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_dirs(spark, "stream-seller-daily-sales")
+    return streams.stream_seller_daily_sales(spark, root, store, ckpt)

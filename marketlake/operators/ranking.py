@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.operators.keys import _POSITION_BITS, materialize
 
@@ -75,3 +76,45 @@ def group_medians(df: DataFrame, keys: list[str], value: str, name: str = "media
     picked = sorted_rows.join(targets, cond).select(*keys, "_rank", "_v")
     return (picked.groupBy(*keys)
             .agg(F.avg(F.col("_v").cast("double")).alias(name)))
+
+
+def prior_max(df: DataFrame, order_col: str, value_col: str, name: str = "prior_max",
+              partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = max of ``value_col`` over rows with a strictly smaller ``order_col``.
+
+    A running maximum in a global order, computed without a single-partition
+    window: rows are range-partitioned on ``order_col`` (equal keys share a
+    partition), each partition computes its running maximum in one vectorised
+    pass, and the maximum of all earlier partitions (one row per partition)
+    is folded in.  NULL when no earlier row exists.
+    """
+    import pandas as pd
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, order_col)
+    schema = T.StructType([*ranged.schema.fields,
+                           T.StructField("_part", T.IntegerType()),
+                           T.StructField("_local", ranged.schema[value_col].dataType)])
+
+    def local_prior(batches):
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(order_col, kind="stable")
+        # running max over strictly earlier keys: max per key, shifted, accumulated
+        per_key = pdf.groupby(order_col, sort=True)[value_col].max()
+        before = per_key.cummax().shift(1)
+        pdf["_local"] = pdf[order_col].map(before)
+        from pyspark import TaskContext
+        pdf["_part"] = TaskContext.get().partitionId()
+        yield pdf
+
+    tagged = materialize(ranged.mapInPandas(local_prior, schema), "prior-max")
+    part_max = tagged.groupBy("_part").agg(F.max(value_col).alias("_pm"))
+    earlier = (part_max.withColumn("_carry", F.max("_pm").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        .select("_part", "_carry"))
+    return (tagged.join(F.broadcast(earlier), "_part")
+            .withColumn(name, F.greatest("_local", "_carry"))
+            .drop("_part", "_local", "_carry"))

@@ -58,13 +58,17 @@ class FolderStore:
         return bool(name in self.bases or self.segments(name) or self.versions(name))
 
     # -- reading ---------------------------------------------------------------
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The committed rows of a table (empty with ``schema`` when absent)."""
+    def read(self, name: str, schema: T.StructType | None = None,
+             exclude: tuple[str, ...] = ()) -> DataFrame:
+        """The committed rows of a table (empty with ``schema`` when absent).
+
+        ``exclude`` leaves out the named appended batches.
+        """
         versions = self.versions(name)
         if versions:
             return self._read([f"{self.root}/{name}/{versions[-1]}"], schema)
         paths = [self.bases[name]] if name in self.bases else []
-        paths += [f"{self.root}/{name}/{s}" for s in self.segments(name)]
+        paths += [f"{self.root}/{name}/{s}" for s in self.segments(name) if s not in exclude]
         if paths:
             return self._read(paths, schema)
         if schema is None:
