@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import quality
-from marketlake.plans import analytics, estimates, loading, networks, publish, reports
+from marketlake.plans import analytics, estimates, loading, models, networks, publish, reports
 from marketlake.schema import SHOP_SPECS
 from marketlake.session import scratch_path
 from marketlake.sources.store import FolderStore
@@ -406,3 +406,29 @@ def stream_negative_review_alerts(spark: SparkSession, root: str) -> DataFrame:
 def stream_seller_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     store, ckpt = _stream_dirs(spark, "stream-seller-daily-sales")
     return streams.stream_seller_daily_sales(spark, root, store, ckpt)
+
+
+# Models --------------------------------------------------------------------
+
+def negative_review_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.negative_review_model(read_shop(spark, root))
+
+
+def listing_price_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.listing_price_model(read_shop(spark, root))
+
+
+def delivery_delay_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.delivery_delay_model(read_shop(spark, root))
+
+
+def buyer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.buyer_segments(read_shop(spark, root))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return models.product_recommendations(read_shop(spark, root))
+
+
+def payment_failure_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.payment_failure_model(read_shop(spark, root))
