@@ -152,14 +152,16 @@ def load_users(spark: SparkSession, signups: DataFrame, store: FolderStore,
     Returns the violations (line_no, rule, column_name) as written to the
     store's ``users_load_violations`` table.
     """
+    batch = batch_id or batch_id_of(signups, "line_no")
+    if store.has_batch("users", batch):  # committed by an earlier run
+        return store.read("users_load_violations")
     stored = store.read("users", USERS.schema)
     violations = _write_violations(store, "users_load_violations",
                                    signup_violations(signups, stored))
     if violations.isEmpty():
         typed = apply_defaults(signups, now)
         keyed = typed.join(assign_keys(signups, stored), "line_no")
-        store.append_once("users", keyed.select(*USERS.columns),
-                          batch_id or batch_id_of(signups, "line_no"))
+        store.append_once("users", keyed.select(*USERS.columns), batch)
     return violations
 
 
@@ -167,6 +169,10 @@ def quarantine_user_signups(spark: SparkSession, signups: DataFrame, store: Fold
                             now: dt.datetime | None = None,
                             batch_id: str | None = None) -> DataFrame:
     """Append the valid signup lines and set the others aside with their reasons."""
+    batch = batch_id or batch_id_of(signups, "line_no")
+    if store.has_batch("user_signups_quarantine", batch):  # committed by an earlier run
+        return store.read("user_signups_outcome").select(
+            "line_no", "accepted", "reasons", "user_id", "rating", "created_at")
     stored = store.read("users", USERS.schema)
     bad = (signup_violations(signups, stored, earlier_only=True)
            .groupBy("line_no").agg(F.array_sort(F.collect_set("rule")).alias("reasons")))
@@ -179,7 +185,6 @@ def quarantine_user_signups(spark: SparkSession, signups: DataFrame, store: Fold
                .join(keyed.select("line_no", "user_id", "rating", "created_at"),
                      "line_no", "left"))
     outcome = _write_violations(store, "user_signups_outcome", outcome)
-    batch = batch_id or batch_id_of(signups, "line_no")
     accepted = outcome.where("accepted").select("line_no", "user_id", "rating", "created_at")
     rows = (accepted.join(signups.select("line_no", "email", "name", "phone"), "line_no")
             .withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
@@ -213,13 +218,15 @@ def load_table(spark: SparkSession, name: str, batch: DataFrame, store: FolderSt
     Returns ``(<id>, rule, column_name)`` violations, one distinct row each.
     """
     spec = SHOP_SPECS[name]
+    batch_name = batch_id or batch_id_of(batch, spec.key)
+    if store.has_batch(name, batch_name):  # committed by an earlier run
+        return store.read(f"{name}_load_violations")
     stored = store.read(name, spec.schema)
     found = (table_violations(batch, name, parents, stored)
              .select(F.col("row_key").alias(spec.key), "rule", "column_name").distinct())
     violations = _write_violations(store, f"{name}_load_violations", found)
     if violations.isEmpty():
-        store.append_once(name, batch.select(*spec.columns),
-                          batch_id or batch_id_of(batch, spec.key))
+        store.append_once(name, batch.select(*spec.columns), batch_name)
     return violations
 
 
@@ -232,18 +239,19 @@ def load_shop_batch(spark: SparkSession, tables: dict[str, DataFrame], store: Fo
     bundle folder, so a stop leaves either nothing or the complete load.
     """
     order = list(SHOP_SPECS)
+    bundle = batch_id or batch_id_of(tables["purchases"], "purchase_id")
+    if store.has_batch("shop", bundle):  # committed by an earlier run
+        return store.read("shop_load_violations")
     frames = [table_violations(tables[n], n, tables) for n in order]
     found = (quality.union_all(frames)
              .select("table_name", "row_key", "rule", "column_name").distinct())
     violations = _write_violations(store, "shop_load_violations", found)
     if violations.isEmpty():
-        bundle = batch_id or batch_id_of(tables["purchases"], "purchase_id")
-        if not store.has_batch("shop", bundle):
-            staged = f"{store.root}/_staging/shop-{bundle}"
-            for n in order:
-                tables[n].select(*SHOP_SPECS[n].columns).write.mode("overwrite").parquet(
-                    f"{staged}/{n}")
-            store._commit(staged, store._p("shop", bundle))
+        staged = f"{store.root}/_staging/shop-{bundle}"
+        for n in order:
+            tables[n].select(*SHOP_SPECS[n].columns).write.mode("overwrite").parquet(
+                f"{staged}/{n}")
+        store._commit(staged, store._p("shop", bundle))
     return violations
 
 
