@@ -63,7 +63,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tolerance: float = 1e-9, steps_per_check: int = 5,
+             damping: float = 0.85, tolerance: float = 1e-7, steps_per_check: int = 10,
              max_iterations: int = 1000) -> DataFrame:
     """``node, score`` for a weighted directed graph; scores sum to 1."""
     checkpoint_root(edges.sparkSession)
