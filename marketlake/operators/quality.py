@@ -228,3 +228,41 @@ def integrity_audit(shop) -> DataFrame:
     """One row per (table_name, rule, column_name, row_key) violation."""
     return (shop_violations(shop)
             .select("table_name", "rule", "column_name", "row_key").distinct())
+
+
+# -- DuckDB restatements, generated from the same specs ---------------------
+
+def _sql_union(parts: list[str]) -> str:
+    return "\nUNION\n".join(parts)
+
+
+CHECK_NOT_NULL_SQL = _sql_union([
+    f"SELECT DISTINCT '{s.name}' AS table_name, {s.key} AS row_key, '{c}' AS column_name "
+    f"FROM {s.name} WHERE {c} IS NULL"
+    for s in SHOP_SPECS.values() for c in s.required])
+
+CHECK_DOMAIN_SQL = _sql_union([
+    f"SELECT DISTINCT '{s.name}' AS table_name, {s.key} AS row_key, '{c}' AS column_name, "
+    f"{c} AS value FROM {s.name} WHERE {c} IS NOT NULL AND {c} NOT IN "
+    f"({', '.join(repr(v) for v in values)})"
+    for s in SHOP_SPECS.values() for c, values in s.domains.items()])
+
+CHECK_TIME_ORDER_SQL = _sql_union([
+    f"SELECT DISTINCT '{s.name}' AS table_name, {s.key} AS row_key, '{later}' AS column_name "
+    f"FROM {s.name} WHERE {later} < {earlier}"
+    for s in SHOP_SPECS.values() for later, earlier in s.time_order])
+
+CHECK_DISTINCT_PARTIES_SQL = (
+    "SELECT DISTINCT purchase_id, buyer_id FROM purchases WHERE buyer_id = seller_id")
+
+CHECK_FOREIGN_KEY_SQL = _sql_union([
+    f"SELECT DISTINCT '{s.name}' AS child_table, '{fk.column}' AS child_column, "
+    f"c.{s.key} AS row_key, c.{fk.column} AS value FROM {s.name} c "
+    f"WHERE c.{fk.column} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {fk.parent} p WHERE p.{fk.parent_key} = c.{fk.column})"
+    for s in SHOP_SPECS.values() for fk in s.foreign_keys])
+
+CHECK_UNIQUE_SQL = _sql_union([
+    f"SELECT '{s.name}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+    f"count(*) AS occurrences FROM {s.name} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for s in SHOP_SPECS.values() for c in (s.key, *s.unique)])
