@@ -1,7 +1,7 @@
 """Loading batches into the shop tables.
 
 Every load validates the *whole* batch first (row rules in one pass, key and
-reference rules as set-based joins), writes the violation list, and only
+foreign-key rules as set-based joins), writes the violation list, and only
 when that list is empty appends the batch through :class:`FolderStore`,
 whose commit is a single rename keyed by the batch id.  A rerun after a stop
 therefore either finds the batch committed and appends nothing, or commits

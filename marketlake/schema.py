@@ -143,7 +143,7 @@ SHOP_SPECS: dict[str, TableSpec] = {
     s.name: s for s in (USERS, PRODUCTS, PURCHASES, PAYMENTS, REVIEWS)
 }
 
-#: The reference spelling of the reviews table and its id columns, accepted on input.
+#: The original misspelled names of the reviews table and its id columns, accepted on input.
 REVIEW_ALIASES = {
     "rewiews": "reviews", "rewiew_id": "review_id",
     "rewiewer_id": "reviewer_id", "rewiewed_id": "reviewed_id",
