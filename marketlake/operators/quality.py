@@ -148,7 +148,7 @@ def foreign_key_violations(child: DataFrame, spec: TableSpec,
     return union_all(frames) if frames else empty_violations(child.sparkSession)
 
 
-# -- the contract-shaped finders --------------------------------------------
+# -- finders shaped for the check jobs --------------------------------------------
 
 def _shop_tables(shop) -> dict[str, DataFrame]:
     return {"users": shop.users, "products": shop.products, "purchases": shop.purchases,
