@@ -5,9 +5,8 @@ iteration's result is checkpointed into the shared checkpoint folder, which
 cuts the lineage (plans do not grow with the iteration count) and makes the
 loop restartable from the last written step if executors are lost.
 
-* :func:`connected_components` -- minimum-label propagation: every node
-  repeatedly takes the smallest label among itself and its neighbours.
-  Labels only decrease, so an unchanged label sum means convergence.
+* :func:`connected_components` -- links are rewired towards the smallest node
+  nearby until every component is a star around its smallest node.
 * :func:`pagerank` -- the rank with uniform teleport and dangling mass spread
   uniformly equals, after normalisation, the solution ``x`` of
   ``x = 1 + d * P'^T x`` where ``P'`` holds the out-edge probabilities and has
@@ -24,48 +23,53 @@ from pyspark.sql import functions as F
 from marketlake.session import checkpoint_root
 
 
-def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    e = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-         .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))))
-    return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-
-
 def _nodes(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return (edges.select(F.col(src).alias("node"))
             .unionByName(edges.select(F.col(dst).alias("node")))
             .where(F.col("node").isNotNull()).distinct())
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 200) -> DataFrame:
-    """``node, component`` where component is the smallest node id of its component."""
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, component`` where component is the smallest node id of its component.
+
+    Every step hangs nodes under the smallest node known near them, first the
+    larger neighbours of each node, then the smaller ones.  Paths shrink by a
+    constant factor, so a chain of n nodes takes about log n steps; the loop
+    ends when the links no longer change.
+    """
     checkpoint_root(edges.sparkSession)
-    links = _undirected(edges, src, dst).checkpoint()
-    labels = _nodes(edges, src, dst).withColumn("label", F.col("node")).checkpoint()
-
-    def label_sum(df: DataFrame):
-        return df.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-
-    total = label_sum(labels)
-    for _ in range(max_iterations):
-        neighbour_min = (links.join(labels.withColumnRenamed("node", "a"), "a")
-                         .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("m")))
-        labels = (labels.join(neighbour_min, "node", "left")
-                  .select("node", F.least("label", F.coalesce("m", "label")).alias("label"))
-                  .checkpoint())
-        new_total = label_sum(labels)
-        if new_total == total:
+    nodes = _nodes(edges, src, dst)
+    links = (edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
+             .where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("u") != F.col("v"))).distinct().checkpoint())
+
+    def state(df: DataFrame):
+        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+    before = state(links)
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
+        large = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .distinct().checkpoint())
+        least = large.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
+        hung = large.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = hung.unionByName(least.withColumnRenamed("m", "v")).distinct().checkpoint()
+        after = state(links)
+        if after == before:
             break
-        total = new_total
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.withColumnRenamed("label", "component")
+        before = after
+    return nodes.join(links.withColumnRenamed("u", "node"), "node", "left").select(
+        "node", F.coalesce("v", "node").alias("component"))
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tolerance: float = 1e-7, steps_per_check: int = 10,
-             max_iterations: int = 1000) -> DataFrame:
-    """``node, score`` for a weighted directed graph; scores sum to 1."""
+             damping: float = 0.85, tolerance: float = 1e-5, steps_per_check: int = 10) -> DataFrame:
+    """``node, score`` for a weighted directed graph; scores sum to 1.
+
+    The loop ends when a step changes every score by less than ``tolerance`` of
+    its value.  Changes shrink by ``damping`` with each step, so the scores are
+    then within ``tolerance * damping / (1 - damping)`` of the solution.
+    """
     checkpoint_root(edges.sparkSession)
     w = edges.groupBy(F.col(src).alias("a"), F.col(dst).alias("b")).agg(
         F.sum(F.col(weight).cast("double")).alias("w"))
@@ -81,13 +85,11 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         return nodes.join(inflow, "node", "left").select(
             "node", (F.lit(1.0) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x"))
 
-    done = 0
-    while done < max_iterations:
+    while True:
         for _ in range(steps_per_check - 1):
             x = step(x)
         before = x.checkpoint()
         x = step(before).checkpoint()
-        done += steps_per_check
         change = (x.join(before.withColumnRenamed("x", "x0"), "node")
                   .agg(F.max(F.abs(F.col("x") - F.col("x0")) / F.col("x"))).first()[0])
         if change is None or change < tolerance:

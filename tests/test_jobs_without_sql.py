@@ -214,3 +214,9 @@ def test_listing_price_model_error(spark):
     err = scored.select(F.median(F.abs(F.log("predicted") - F.log(F.col("price").cast("double"))))).first()[0]
     assert scored.where("predicted <= 0").count() == 0
     assert err <= 0.65
+
+
+def test_connected_components_of_a_long_chain(spark):
+    edges = spark.range(700).selectExpr("id * 7 % 701 + 1 AS src", "(id * 7 + 7) % 701 + 1 AS dst")
+    rows = connected_components(edges).collect()
+    assert len(rows) == 701 and {r["component"] for r in rows} == {1}
