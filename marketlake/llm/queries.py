@@ -10,7 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.llm import credentials, decontamination, packing, quality_model, quality_rules, token_counts
+from marketlake.llm import near_duplicates as near_dup
+from marketlake.llm import (credentials, decontamination, line_dedup, packing, quality_model, quality_rules,
+                            substring_dedup, token_counts)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,3 +52,18 @@ def count_tokens(spark: SparkSession, root: str) -> DataFrame:
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """Learn quality from labelled documents and score every document."""
     return quality_model.quality_scores(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Cut every string of 200 bytes that occurs more than once in the corpus."""
+    return substring_dedup.repeat_digest(_table(spark, root, "documents"))
+
+
+def deduplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Find lines that repeat or nearly repeat an earlier line of the corpus."""
+    return line_dedup.line_summary(_table(spark, root, "documents"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents whose sets of three-word shingles are at least 85 % similar."""
+    return near_dup.near_duplicate_groups(_table(spark, root, "documents"), width=3, percent=85)

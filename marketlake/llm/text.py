@@ -113,3 +113,37 @@ def word_shingles(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[n
         keep[first] = True
     sizes = np.where(counts >= width, counts - width + 1, (counts > 0).astype(counts.dtype))
     return mix(rolled[keep]), sizes
+
+
+def character_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of ``width`` consecutive characters inside byte ranges, and their number per range.
+
+    A range with fewer characters is one shingle.  A-Z are lower-cased.
+    """
+    hashed = RangeHash(LOWER[data])
+    places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    first, last = np.searchsorted(places, starts), np.searchsorted(places, ends)
+    sizes = np.maximum(1, last - first - width + 1)
+    at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(first, sizes)
+    until = np.minimum(at + width, np.repeat(last, sizes))
+    return hashed(places[at], places[until]), sizes
+
+
+def min_hashes(values: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
+    """``count`` min-hashes of each set; ``values`` holds the sets one after another, none of them empty."""
+    starts = np.cumsum(sizes) - sizes
+    factors = mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
+    found = np.empty((len(sizes), count), np.uint64)
+    for lo in range(0, len(sizes), 4_096):
+        at = starts[lo:lo + 4_096]
+        part = values[at[0]:at[-1] + sizes[lo:lo + 4_096][-1]]
+        for k, factor in enumerate(factors):
+            found[lo:lo + 4_096, k] = np.minimum.reduceat(part * factor, at - at[0])
+    return mix(found)
+
+
+def bands(hashes: np.ndarray, rows: int) -> np.ndarray:
+    """One hash for every ``rows`` neighbouring min-hashes; different bands never share a hash by design."""
+    n, count = hashes.shape[0], hashes.shape[1] // rows
+    weights = mix(np.arange(100, 100 + count * rows, dtype=np.uint64)) | np.uint64(1)
+    return mix((hashes[:, :count * rows] * weights).reshape(n, count, rows).sum(axis=2, dtype=np.uint64))
