@@ -34,32 +34,27 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     Every step hangs nodes under the smallest node known near them, first the
     larger neighbours of each node, then the smaller ones.  Paths shrink by a
-    constant factor, so a chain of n nodes takes about log n steps; the loop
-    ends when the links no longer change.
+    constant factor, so a chain of n nodes takes about log n steps.  The loop
+    ends when every node hangs under one that hangs under none.
     """
     checkpoint_root(edges.sparkSession)
-    nodes = _nodes(edges, src, dst)
-    links = (edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
-             .where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("u") != F.col("v"))).distinct().checkpoint())
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct().checkpoint()
+    links = pairs.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
 
-    def state(df: DataFrame):
-        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+    def hangs_in_stars() -> bool:
+        rows, nodes = links.agg(F.count("*"), F.count_distinct("u")).first()
+        return rows == nodes and links.join(links.select(F.col("v").alias("u")), "u", "left_semi").isEmpty()
 
-    before = state(links)
-    while True:
+    while not hangs_in_stars():
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
         large = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .distinct().checkpoint())
-        least = large.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
-        hung = large.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        links = hung.unionByName(least.withColumnRenamed("m", "v")).distinct().checkpoint()
-        after = state(links)
-        if after == before:
-            break
-        before = after
-    return nodes.join(links.withColumnRenamed("u", "node"), "node", "left").select(
-        "node", F.coalesce("v", "node").alias("component"))
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        links = (large.join(least, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))))
+                 .select("col.u", F.col("col.m").alias("v")).where("u != v").distinct().checkpoint())
+    return (_nodes(pairs, "a", "b").join(links.withColumnRenamed("u", "node"), "node", "left")
+            .select("node", F.coalesce("v", "node").alias("component")).checkpoint())
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
