@@ -1,7 +1,7 @@
 """Verified links between similar texts, without comparing all of them.
 
-Texts that share a band hash are chained to each other, and the connected
-components of these chains are clusters: similar texts lie in one cluster.
+Texts that share a band hash are linked to the first of them, and the connected
+components of these links are clusters: similar texts lie in one cluster.
 Inside a cluster texts are compared pair by pair, but only while they are not
 yet known to be connected.  A large cluster is dealt out in blocks, one task for
 every two blocks, so no task holds a whole cluster.
@@ -25,24 +25,25 @@ BLOCK = 400
 Prepare = Callable[[pa.Array], tuple[list[np.ndarray], np.ndarray | None]]
 
 
-def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each row to the row before it if both have the same band."""
-    band, item = None, None
+def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each row to the first row of its band; rows come sorted by band and id."""
+    band, first = None, None
     for batch in batches:
         if not batch.num_rows:
             continue
-        all_bands, ids = np.asarray(batch.column(0)), np.asarray(batch.column(1))
-        before = np.concatenate(([all_bands[0] if band is None else band], all_bands[:-1]))
-        earlier = np.concatenate(([ids[0] if item is None else item], ids[:-1]))
-        same = (before == all_bands) & (earlier != ids)
-        band, item = all_bands[-1], ids[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(earlier[same]), pa.array(ids[same])], ["a", "b"])
+        now, ids = np.asarray(batch.column(0)), np.asarray(batch.column(1))
+        opens = np.concatenate(([band is None or now[0] != band], now[1:] != now[:-1]))
+        at = np.maximum.accumulate(np.where(opens, np.arange(len(ids)), -1))
+        firsts = np.where(at >= 0, ids[at], ids[0] if first is None else first)
+        band, first = now[-1], firsts[-1]
+        linked = firsts != ids
+        yield pa.RecordBatch.from_arrays([pa.array(firsts[linked]), pa.array(ids[linked])], ["a", "b"])
 
 
 def candidate_clusters(items: DataFrame) -> DataFrame:
     """``id, cluster`` of the ``items`` (``id`` long, ``bands`` array of long) that share a band with another."""
     links = (items.select(F.explode("bands").alias("band"), "id").where("id IS NOT NULL")
-             .repartition("band").sortWithinPartitions("band", "id").mapInArrow(_chain, "a long, b long").distinct())
+             .repartition("band").sortWithinPartitions("band", "id").mapInArrow(_to_first, "a long, b long"))
     return connected_components(links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("cluster"))
 
 
