@@ -41,8 +41,9 @@ def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def candidate_clusters(items: DataFrame) -> DataFrame:
-    """``id, cluster`` of the ``items`` (``id`` long, ``bands`` array of long) that share a band with another."""
-    links = (items.select(F.explode("bands").alias("band"), "id").where("id IS NOT NULL")
+    """``id, cluster`` of the ``items`` (``id`` long, ``bands`` array of int) that share a band with another."""
+    links = (items.where("id IS NOT NULL").select(F.posexplode("bands").alias("place", "hash"), "id")
+             .select((F.shiftleft(F.col("place").cast("long"), 32) + F.col("hash")).alias("band"), "id")
              .repartition("band").sortWithinPartitions("band", "id").mapInArrow(_to_first, "a long, b long"))
     return connected_components(links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("cluster"))
 

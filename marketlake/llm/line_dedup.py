@@ -46,14 +46,14 @@ def _lines(docs: DataFrame) -> DataFrame:
                     continue
                 keys, first, same = np.unique(RangeHash(LOWER[data])(starts, ends), return_index=True, return_inverse=True)
                 found = bands(min_hashes(*character_shingles(data, starts[first], ends[first], WIDTH), HASHES), BAND_ROWS)
-                found = found[same].view(np.int64)
+                found = found[same]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(rows + row)).cast(pa.int64()), pa.array(number.astype(np.int32)),
                     pa.array(keys[same].view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(0, found.size + 1, found.shape[1], dtype=np.int32), found.ravel())],
                     ["doc_id", "line", "key", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, line int, key long, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, line int, key long, bands array<int>")
 
 
 def _line_sets(column: pa.Array) -> tuple[list[np.ndarray], None]:

@@ -68,7 +68,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                 batch = whole.slice(first, 1_000)
                 sets = list(_shingle_sets(batch.column(1), width))
                 keys = np.array([(s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
-                found = bands(_signatures(sets), BAND_ROWS).view(np.int64)
+                found = bands(_signatures(sets), BAND_ROWS)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(keys[:, 0]), pa.array(keys[:, 1]),
@@ -76,7 +76,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                     ["doc_id", "n_shingles", "key", "key2", "bands"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, key long, key2 long, bands array<long>")
+        sketch, "doc_id long, n_shingles long, key long, key2 long, bands array<int>")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,

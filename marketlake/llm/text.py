@@ -132,18 +132,22 @@ def character_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, w
 def min_hashes(values: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
     """``count`` min-hashes of each set; ``values`` holds the sets one after another, none of them empty."""
     starts = np.cumsum(sizes) - sizes
-    factors = mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
-    found = np.empty((len(sizes), count), np.uint64)
-    for lo in range(0, len(sizes), 4_096):
-        at = starts[lo:lo + 4_096]
-        part = values[at[0]:at[-1] + sizes[lo:lo + 4_096][-1]]
+    values = (values >> np.uint64(32)).astype(np.uint32)  # processors multiply many of these at once
+    factors = (mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
+    found = np.empty((len(sizes), count), np.uint32)
+    row = 0
+    while row < len(sizes):  # as many sets at a time as the processor's cache holds
+        end = max(row + 1, int(np.searchsorted(starts, starts[row] + 30_000)))
+        part, at = values[starts[row]:starts[end - 1] + sizes[end - 1]], starts[row:end] - starts[row]
         for k, factor in enumerate(factors):
-            found[lo:lo + 4_096, k] = np.minimum.reduceat(part * factor, at - at[0])
-    return mix(found)
+            found[row:end, k] = np.minimum.reduceat(part * factor, at)
+        row = end
+    return mix(found.astype(np.uint64))
 
 
 def bands(hashes: np.ndarray, rows: int) -> np.ndarray:
-    """One hash for every ``rows`` neighbouring min-hashes; different bands never share a hash by design."""
+    """A 32-bit hash for every ``rows`` neighbouring min-hashes."""
     n, count = hashes.shape[0], hashes.shape[1] // rows
     weights = mix(np.arange(100, 100 + count * rows, dtype=np.uint64)) | np.uint64(1)
-    return mix((hashes[:, :count * rows] * weights).reshape(n, count, rows).sum(axis=2, dtype=np.uint64))
+    sums = (hashes[:, :count * rows] * weights).reshape(n, count, rows).sum(axis=2, dtype=np.uint64)
+    return (mix(sums) >> np.uint64(32)).astype(np.uint32).view(np.int32)
