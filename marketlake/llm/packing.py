@@ -28,7 +28,7 @@ from marketlake.session import scratch_path
 CAPACITY = 4096
 END_OF_TEXT = 1
 #: A task forgets the words it has encoded beyond so many, which bounds its memory.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 400_000
 #: Pieces of one length that are numbered in one group, about.
 GROUP_ROWS = 500_000
 
