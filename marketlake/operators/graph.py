@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from marketlake.session import checkpoint_root
 
+#: Links that one task rewires, about; few links then do not leave many small files.
+LINKS_PER_TASK = 200_000
+
 
 def _nodes(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return (edges.select(F.col(src).alias("node"))
@@ -39,7 +42,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     checkpoint_root(edges.sparkSession)
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct().checkpoint()
-    links = pairs.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    tasks = 1 + pairs.count() // LINKS_PER_TASK
+    links = (pairs.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+             .coalesce(tasks).checkpoint())
 
     def hangs_in_stars() -> bool:
         rows, nodes = links.agg(F.count("*"), F.count_distinct("u")).first()
@@ -47,14 +52,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     while not hangs_in_stars():
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).coalesce(tasks).checkpoint()
         large = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .distinct().checkpoint())
+                 .distinct().coalesce(tasks).checkpoint())
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         links = (large.join(least, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))))
-                 .select("col.u", F.col("col.m").alias("v")).where("u != v").distinct().checkpoint())
+                 .select("col.u", F.col("col.m").alias("v")).where("u != v").distinct()
+                 .coalesce(tasks).checkpoint())
     return (_nodes(pairs, "a", "b").join(links.withColumnRenamed("u", "node"), "node", "left")
-            .select("node", F.coalesce("v", "node").alias("component")).checkpoint())
+            .select("node", F.coalesce("v", "node").alias("component")).coalesce(tasks).checkpoint())
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",

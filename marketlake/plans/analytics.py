@@ -705,9 +705,8 @@ def seller_sales_concentration(shop: Shop) -> DataFrame:
     pass over the per-(month, seller) revenues.
     """
     per_seller = (_counted(shop, "seller_id", "amount", "created_at")
-                  .where(F.col("amount").isNotNull())
                   .groupBy(month_label("created_at").alias("month"), "seller_id")
-                  .agg(F.sum("amount").alias("r")))
+                  .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("r")))
     r = F.col("r").cast("double")
     per_month = (per_seller.groupBy("month")
                  .agg(F.count("seller_id").alias("sellers"), F.sum("r").alias("total"),
@@ -722,8 +721,8 @@ def seller_sales_concentration(shop: Shop) -> DataFrame:
 
 
 SELLER_SALES_CONCENTRATION_SQL = f"""
-WITH s AS (SELECT strftime(created_at, '%Y-%m') AS month, seller_id, sum(amount) AS r
-           FROM (SELECT DISTINCT * FROM purchases WHERE status IN {COUNTED} AND amount IS NOT NULL)
+WITH s AS (SELECT strftime(created_at, '%Y-%m') AS month, seller_id, coalesce(sum(amount), 0) AS r
+           FROM (SELECT DISTINCT * FROM purchases WHERE status IN {COUNTED})
            GROUP BY 1, 2),
 m AS (SELECT month, count(*) AS sellers, sum(r) AS total FROM s GROUP BY 1),
 t AS (SELECT month, arg_min(seller_id, (-r, seller_id)) AS top_seller_id, max(r) AS top_r

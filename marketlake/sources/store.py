@@ -25,6 +25,10 @@ VERSION_PREFIX = "_v"
 STAGING = "_staging"
 
 
+#: Folder inside a version that names the appended batches it includes.
+COVERED = "_covered"
+
+
 class FolderStore:
     def __init__(self, spark: SparkSession, root: str, bases: dict[str, str] | None = None):
         """``bases`` maps a table name to an existing Parquet path that holds its
@@ -66,7 +70,10 @@ class FolderStore:
         """
         versions = self.versions(name)
         if versions:
-            return self._read([f"{self.root}/{name}/{versions[-1]}"], schema)
+            version = f"{name}/{versions[-1]}"
+            covered = {*self._children(f"{version}/{COVERED}"), *exclude}
+            later = [f"{self.root}/{name}/{s}" for s in self.segments(name) if s not in covered]
+            return self._read([f"{self.root}/{version}", *later], schema)
         paths = [self.bases[name]] if name in self.bases else []
         paths += [f"{self.root}/{name}/{s}" for s in self.segments(name) if s not in exclude]
         if paths:
@@ -108,8 +115,15 @@ class FolderStore:
         return True
 
     def replace(self, name: str, df: DataFrame) -> str:
-        """Commit ``df`` as the newest version of ``name``; returns its path."""
+        """Commit ``df`` as the newest version of ``name``; returns its path.
+
+        The version names the batches appended so far, which it stands for;
+        batches appended later are read beside it.
+        """
+        covered = self.segments(name)
         staged = self._stage(df, name)
+        for batch in covered:
+            self._fs.mkdirs(self._Path(f"{staged}/{COVERED}/{batch}"))
         versions = self.versions(name)
         number = int(versions[-1][len(VERSION_PREFIX):]) + 1 if versions else 1
         target = self._p(name, f"{VERSION_PREFIX}{number:09d}")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.schema import ALL_SCHEMAS, REVIEW_ALIASES
@@ -62,7 +63,9 @@ def read_shop(spark: SparkSession, root: str) -> Shop:
     def opt(name: str) -> DataFrame | None:
         try:
             return read_table(spark, root, name)
-        except Exception:  # the optional tables may be absent
+        except AnalysisException as error:  # the optional tables may be absent
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     return Shop(

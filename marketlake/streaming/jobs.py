@@ -92,7 +92,8 @@ class AdditiveTotals:
     def _last_batch(self) -> int:
         if not self.store.exists(self.name):
             return -1
-        return self.store.read(self.name).agg(F.max("_last_batch")).first()[0]
+        last = self.store.read(self.name).agg(F.max("_last_batch")).first()[0]
+        return -1 if last is None else last  # no batch had a matching row yet
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._last_batch() >= batch_id:
@@ -214,7 +215,7 @@ def _batch_winners(updates: DataFrame) -> DataFrame:
 def _merge_winners(store: FolderStore, table: str, new: DataFrame, batch_id: int) -> None:
     if store.exists(table):
         last = store.read(table).agg(F.max("_last_batch")).first()[0]
-        if last >= batch_id:
+        if last is not None and last >= batch_id:
             return
         new = new.unionByName(store.read(table).drop("_last_batch"))
     merged = new.groupBy("purchase_id").agg(F.max("w").alias("w"))
