@@ -323,6 +323,14 @@ def purchase_lifecycle_times(spark: SparkSession, root: str) -> DataFrame:
     return analytics.purchase_lifecycle_times(read_shop(spark, root))
 
 
+def purchase_funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.purchase_funnel_conversion(read_shop(spark, root))
+
+
+def purchase_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.purchase_status_history(read_shop(spark, root))
+
+
 # Graphs, estimates, samples --------------------------------------------------
 
 def trade_network_components(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@
 ``percentile``/``median`` aggregates and ``Window.partitionBy(g).orderBy(v)``
 both hand a whole group to a single task, which breaks down when one group
 (a category, a hot seller) holds a large share of the rows.  Here the rows
-are range-partitioned on ``(group, value)`` so a large group spreads over
+are range-partitioned on ``(group, value)``, ties at random, so a large group spreads over
 many tasks, each row gets its position inside its sorted partition, and a
 small table of per-(group, partition) counts turns positions into exact
 global ranks.  Only the rows at the requested ranks are kept.
@@ -15,22 +15,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlake.operators.keys import _POSITION_BITS, materialize
 
-#: Largest table a join may broadcast after its row count has been checked.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check runs a bounded count (``limit(max_rows + 1)``); beyond the bound
-    the DataFrame is returned unchanged and the optimizer picks a shuffle join.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def group_medians(df: DataFrame, keys: list[str], value: str, name: str = "median",
                   partitions: int | None = None) -> DataFrame:
@@ -42,9 +29,11 @@ def group_medians(df: DataFrame, keys: list[str], value: str, name: str = "media
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     data = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    ordered = [*[F.col(k).asc_nulls_first() for k in keys], F.col("_v")]
+    # the random last part spreads equal values of a group over tasks
+    ordered = [*[F.col(k).asc_nulls_first() for k in keys], F.col("_v"), F.col("_tie")]
     sorted_rows = materialize(
-        data.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered)
+        data.withColumn("_tie", F.rand(5)).repartitionByRange(n, *ordered).sortWithinPartitions(*ordered)
+        .drop("_tie")
         .withColumn("_mid", F.monotonically_increasing_id()), "group-medians")
     sorted_rows = (sorted_rows.withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
                    .withColumn("_pos", F.col("_mid") - F.shiftleft("_part", _POSITION_BITS)))
@@ -67,9 +56,9 @@ def group_medians(df: DataFrame, keys: list[str], value: str, name: str = "media
                        .cast("bigint").alias("_pos"), "_rank")
                .dropDuplicates([*keys, "_rank"]))
     renamed = {k: f"_t{i}" for i, k in enumerate(keys)}
-    targets = broadcast_if_small(targets.select(
+    targets = targets.select(
         *[F.col(k).alias(v) for k, v in renamed.items()],
-        F.col("_part").alias("_tpart"), F.col("_pos").alias("_tpos"), "_rank"))
+        F.col("_part").alias("_tpart"), F.col("_pos").alias("_tpos"), "_rank")
     cond = reduce(lambda a, b: a & b,
                   [F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()],
                   (F.col("_part") == F.col("_tpart")) & (F.col("_pos") == F.col("_tpos")))
@@ -83,38 +72,17 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, name: str = "prior_
     """Add ``name`` = max of ``value_col`` over rows with a strictly smaller ``order_col``.
 
     A running maximum in a global order, computed without a single-partition
-    window: rows are range-partitioned on ``order_col`` (equal keys share a
-    partition), each partition computes its running maximum in one vectorised
-    pass, and the maximum of all earlier partitions (one row per partition)
-    is folded in.  NULL when no earlier row exists.
+    window: the maxima per distinct ``order_col`` are range-partitioned, each
+    partition is scanned on its own, and the maximum of all earlier partitions
+    (one row per partition) is folded in.  NULL when no earlier row exists.
     """
-    import pandas as pd
-
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, order_col)
-    schema = T.StructType([*ranged.schema.fields,
-                           T.StructField("_part", T.IntegerType()),
-                           T.StructField("_local", ranged.schema[value_col].dataType)])
-
-    def local_prior(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(order_col, kind="stable")
-        # running max over strictly earlier keys: max per key, shifted, accumulated
-        per_key = pdf.groupby(order_col, sort=True)[value_col].max()
-        before = per_key.cummax().shift(1)
-        pdf["_local"] = pdf[order_col].map(before)
-        from pyspark import TaskContext
-        pdf["_part"] = TaskContext.get().partitionId()
-        yield pdf
-
-    tagged = materialize(ranged.mapInPandas(local_prior, schema), "prior-max")
-    part_max = tagged.groupBy("_part").agg(F.max(value_col).alias("_pm"))
-    earlier = (part_max.withColumn("_carry", F.max("_pm").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .select("_part", "_carry"))
-    return (tagged.join(F.broadcast(earlier), "_part")
-            .withColumn(name, F.greatest("_local", "_carry"))
-            .drop("_part", "_local", "_carry"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_key = materialize(
+        df.where(F.col(order_col).isNotNull()).groupBy(F.col(order_col).alias("_key")).agg(F.max(value_col).alias("_m"))
+        .repartitionByRange(n, "_key").withColumn("_part", F.spark_partition_id()), "prior-max")
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (per_key.groupBy("_part").agg(F.max("_m").alias("_pm"))
+               .select("_part", F.max("_pm").over(before.orderBy("_part")).alias("_carry")))
+    running = (per_key.join(F.broadcast(carried), "_part")
+               .select("_key", F.greatest("_carry", F.max("_m").over(before.partitionBy("_part").orderBy("_key"))).alias(name)))
+    return df.join(running, F.col(order_col) == F.col("_key"), "left").drop("_key")

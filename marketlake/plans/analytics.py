@@ -22,6 +22,7 @@ from marketlake.functions.exact import (
     mean_of, month_label, percent_of, share,
 )
 from marketlake.operators.ranking import group_medians
+from marketlake.plans.loading import status_rank, valid_updates
 from marketlake.plans.oracle_sql import COUNTED, avg2, mean2, percent2
 from marketlake.schema import PURCHASE_STATUSES
 from marketlake.sources.tables import Shop
@@ -910,3 +911,62 @@ SELECT s.purchase_id,
        s.cancelled
 FROM s JOIN pu ON s.purchase_id = pu.purchase_id
 """
+
+
+def purchase_funnel_conversion(shop: Shop) -> DataFrame:
+    """Per creation month, the share of purchases that reached paid, shipped and delivered.
+
+    A purchase has reached a stage when its stored status or any reported one is
+    that stage or a later one.  Both tables are reduced to one row per purchase first.
+    """
+    stages = ("paid", "shipped", "delivered")
+    stage = F.coalesce(F.array_position(F.array(*map(F.lit, stages)), F.col("status")), F.lit(0))
+    stored = (shop.purchases.groupBy("purchase_id", month_label("created_at").alias("month"))
+              .agg(F.max(stage).alias("stored")))
+    reported = shop.purchase_updates.groupBy("purchase_id").agg(F.max(stage).alias("reported"))
+    reached = F.greatest("stored", "reported")
+    return (stored.join(reported, "purchase_id", "left").groupBy("month")
+            .agg(F.count(F.lit(1)).alias("purchases"),
+                 *(F.avg((reached >= n).cast("double")).alias(f"{s}_share") for n, s in enumerate(stages, 1))))
+
+
+PURCHASE_FUNNEL_CONVERSION_SQL = """
+WITH seen AS (SELECT purchase_id, status FROM purchases UNION ALL SELECT purchase_id, status FROM purchase_updates),
+reached AS (SELECT purchase_id, bool_or(coalesce(status IN ('paid', 'shipped', 'delivered'), false)) AS paid,
+                   bool_or(coalesce(status IN ('shipped', 'delivered'), false)) AS shipped,
+                   bool_or(coalesce(status = 'delivered', false)) AS delivered
+            FROM seen GROUP BY 1)
+SELECT strftime(created_at, '%Y-%m') AS month, count(*) AS purchases, avg(paid::INT) AS paid_share,
+       avg(shipped::INT) AS shipped_share, avg(delivered::INT) AS delivered_share
+FROM (SELECT DISTINCT purchase_id, created_at FROM purchases) JOIN reached USING (purchase_id) GROUP BY 1
+"""
+
+
+def purchase_status_history(shop: Shop) -> DataFrame:
+    """One row per purchase and period in a status, from the status feed.
+
+    Of updates with equal changed_at the one received last counts, then the later
+    stage.  Successive updates with one status form one period.
+    """
+    latest = F.max(F.struct("received_at", status_rank(F.col("status")).alias("stage"), "status"))["status"]
+    changes = (valid_updates(shop.purchase_updates, shop.purchases)
+               .groupBy("purchase_id", "changed_at").agg(latest.alias("status")))
+    feed = Window.partitionBy("purchase_id").orderBy("changed_at")
+    starts = (changes.withColumn("earlier", F.lag("status").over(feed))
+              .where("earlier IS NULL OR earlier != status"))
+    ends = F.lead("changed_at").over(feed)
+    return starts.select("purchase_id", "status", F.col("changed_at").alias("valid_from"), ends.alias("valid_to"),
+                         ends.isNull().alias("is_current"))
+
+
+PURCHASE_STATUS_HISTORY_SQL = """
+WITH valid AS (SELECT *, list_position(['pending', 'paid', 'shipped', 'delivered', 'cancelled'], status) AS stage
+               FROM purchase_updates WHERE purchase_id IN (SELECT purchase_id FROM purchases)),
+final AS (SELECT * FROM valid WHERE stage > 0
+          QUALIFY row_number() OVER (PARTITION BY purchase_id, changed_at ORDER BY received_at DESC, stage DESC) = 1),
+starts AS (SELECT * FROM final
+           QUALIFY lag(status) OVER (PARTITION BY purchase_id ORDER BY changed_at) IS DISTINCT FROM status)
+SELECT purchase_id, status, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY purchase_id ORDER BY changed_at) AS valid_to, valid_to IS NULL AS is_current
+FROM starts
+"""

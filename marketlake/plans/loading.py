@@ -139,10 +139,10 @@ def batch_id_of(df: DataFrame, key: str) -> str:
     return hashlib.sha1(repr(tuple(row)).encode()).hexdigest()[:20]
 
 
-def _write_violations(store: FolderStore, name: str, violations: DataFrame) -> DataFrame:
-    """Persist a violation list as the newest version of ``name`` and read it back."""
-    store.replace(name, violations)
-    return store.read(name)
+def _write_list(store: FolderStore, name: str, batch: str, rows: DataFrame) -> DataFrame:
+    """Store what a batch led to under its own id, in place of an earlier attempt, and read it back."""
+    store.replace(f"{name}/{batch}", rows)
+    return store.read(f"{name}/{batch}")
 
 
 def load_users(spark: SparkSession, signups: DataFrame, store: FolderStore,
@@ -150,14 +150,13 @@ def load_users(spark: SparkSession, signups: DataFrame, store: FolderStore,
     """Validate a signup batch and append it to ``users`` only if it is clean.
 
     Returns the violations (line_no, rule, column_name) as written to the
-    store's ``users_load_violations`` table.
+    batch's list under ``users_load_violations``.
     """
     batch = batch_id or batch_id_of(signups, "line_no")
     if store.has_batch("users", batch):  # committed by an earlier run
-        return store.read("users_load_violations")
+        return store.read(f"users_load_violations/{batch}")
     stored = store.read("users", USERS.schema)
-    violations = _write_violations(store, "users_load_violations",
-                                   signup_violations(signups, stored))
+    violations = _write_list(store, "users_load_violations", batch, signup_violations(signups, stored))
     if violations.isEmpty():
         typed = apply_defaults(signups, now)
         keyed = typed.join(assign_keys(signups, stored), "line_no")
@@ -168,12 +167,28 @@ def load_users(spark: SparkSession, signups: DataFrame, store: FolderStore,
 def quarantine_user_signups(spark: SparkSession, signups: DataFrame, store: FolderStore,
                             now: dt.datetime | None = None,
                             batch_id: str | None = None) -> DataFrame:
-    """Append the valid signup lines and set the others aside with their reasons."""
+    """Append the valid signup lines and set the others aside with their reasons.
+
+    The outcome is written before either table, so a rerun after a stop goes on
+    from it instead of checking the batch against its own rows.
+    """
     batch = batch_id or batch_id_of(signups, "line_no")
-    if store.has_batch("user_signups_quarantine", batch):  # committed by an earlier run
-        return store.read("user_signups_outcome").select(
-            "line_no", "accepted", "reasons", "user_id", "rating", "created_at")
-    stored = store.read("users", USERS.schema)
+    if store.has_batch("users", batch):
+        outcome = store.read(f"user_signups_outcome/{batch}")
+    else:
+        outcome = _write_list(store, "user_signups_outcome", batch,
+                              signup_outcome(signups, store.read("users", USERS.schema), now))
+        accepted = outcome.where("accepted").select("line_no", "user_id", "rating", "created_at")
+        rows = (accepted.join(signups.select("line_no", "email", "name", "phone"), "line_no")
+                .withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
+        store.append_once("users", rows.select(*USERS.columns), batch)
+    rejected = outcome.where("NOT accepted").select("line_no", "reasons").join(signups, "line_no")
+    store.append_once("user_signups_quarantine", rejected, batch)
+    return outcome
+
+
+def signup_outcome(signups: DataFrame, stored: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Whether each line is accepted, the rules it breaks, and the values that an accepted one gets."""
     bad = (signup_violations(signups, stored, earlier_only=True)
            .groupBy("line_no").agg(F.array_sort(F.collect_set("rule")).alias("reasons")))
     lines = (signups.join(bad, "line_no", "left")
@@ -181,18 +196,8 @@ def quarantine_user_signups(spark: SparkSession, signups: DataFrame, store: Fold
              .withColumn("reasons", F.coalesce("reasons", F.array().cast("array<string>"))))
     typed = apply_defaults(lines.where("accepted").drop("accepted", "reasons"), now)
     keyed = typed.join(assign_keys(typed, stored), "line_no")
-    outcome = (lines.select("line_no", "accepted", "reasons")
-               .join(keyed.select("line_no", "user_id", "rating", "created_at"),
-                     "line_no", "left"))
-    outcome = _write_violations(store, "user_signups_outcome", outcome)
-    accepted = outcome.where("accepted").select("line_no", "user_id", "rating", "created_at")
-    rows = (accepted.join(signups.select("line_no", "email", "name", "phone"), "line_no")
-            .withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
-    store.append_once("users", rows.select(*USERS.columns), batch)
-    rejected = (outcome.where(~F.col("accepted")).select("line_no", "reasons")
-                .join(signups, "line_no"))
-    store.append_once("user_signups_quarantine", rejected, batch)
-    return outcome.select("line_no", "accepted", "reasons", "user_id", "rating", "created_at")
+    return (lines.select("line_no", "accepted", "reasons")
+            .join(keyed.select("line_no", "user_id", "rating", "created_at"), "line_no", "left"))
 
 
 def table_violations(batch: DataFrame, name: str, parents: dict[str, DataFrame],
@@ -220,11 +225,11 @@ def load_table(spark: SparkSession, name: str, batch: DataFrame, store: FolderSt
     spec = SHOP_SPECS[name]
     batch_name = batch_id or batch_id_of(batch, spec.key)
     if store.has_batch(name, batch_name):  # committed by an earlier run
-        return store.read(f"{name}_load_violations")
+        return store.read(f"{name}_load_violations/{batch_name}")
     stored = store.read(name, spec.schema)
     found = (table_violations(batch, name, parents, stored)
              .select(F.col("row_key").alias(spec.key), "rule", "column_name").distinct())
-    violations = _write_violations(store, f"{name}_load_violations", found)
+    violations = _write_list(store, f"{name}_load_violations", batch_name, found)
     if violations.isEmpty():
         store.append_once(name, batch.select(*spec.columns), batch_name)
     return violations
@@ -239,19 +244,16 @@ def load_shop_batch(spark: SparkSession, tables: dict[str, DataFrame], store: Fo
     bundle folder, so a stop leaves either nothing or the complete load.
     """
     order = list(SHOP_SPECS)
-    bundle = batch_id or batch_id_of(tables["purchases"], "purchase_id")
+    bundle = batch_id or hashlib.sha1("".join(
+        batch_id_of(tables[n], SHOP_SPECS[n].key) for n in order).encode()).hexdigest()[:20]
     if store.has_batch("shop", bundle):  # committed by an earlier run
-        return store.read("shop_load_violations")
+        return store.read(f"shop_load_violations/{bundle}")
     frames = [table_violations(tables[n], n, tables) for n in order]
     found = (quality.union_all(frames)
              .select("table_name", "row_key", "rule", "column_name").distinct())
-    violations = _write_violations(store, "shop_load_violations", found)
+    violations = _write_list(store, "shop_load_violations", bundle, found)
     if violations.isEmpty():
-        staged = f"{store.root}/_staging/shop-{bundle}"
-        for n in order:
-            tables[n].select(*SHOP_SPECS[n].columns).write.mode("overwrite").parquet(
-                f"{staged}/{n}")
-        store._commit(staged, store._p("shop", bundle))
+        store.append_tables("shop", {n: tables[n].select(*SHOP_SPECS[n].columns) for n in order}, bundle)
     return violations
 
 
@@ -266,11 +268,9 @@ def status_rank(status: F.Column) -> F.Column:
 
 
 def valid_updates(updates: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Distinct updates with a listed status and a known purchase."""
-    known = purchases.select("purchase_id").distinct()
+    """Updates with a listed status and a known purchase; copies are still there."""
     return (updates.where(F.col("status").isin(*SHOP_SPECS["purchases"].domains["status"]))
-            .distinct()
-            .join(known, "purchase_id", "left_semi"))
+            .join(purchases.select("purchase_id"), "purchase_id", "left_semi"))
 
 
 def ignored_updates(updates: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -300,7 +300,7 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 def merge_updates(purchases: DataFrame, updates: DataFrame) -> DataFrame:
     """Purchases with the latest valid reported status and times applied."""
     base = purchases.dropDuplicates(["purchase_id"])
-    win = latest_updates(valid_updates(updates, purchases))
+    win = latest_updates(updates.where(F.col("status").isin(*SHOP_SPECS["purchases"].domains["status"])))
     merged = base.join(win, "purchase_id", "left")
     return merged.select(
         "purchase_id", "product_id", "buyer_id", "seller_id", "amount",

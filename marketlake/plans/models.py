@@ -5,7 +5,8 @@ Features are assembled with DataFrame joins and built-in transformers
 Spark's distributed ones, so training scales with the cluster.  Hashing keeps
 the text feature width fixed however large the vocabulary grows.  Held-out
 rows are chosen by id (``id % 5 == 0``) so splits are reproducible and
-independent of partitioning.
+independent of partitioning.  Prepared rows are written once, since fitting
+reads them many times.
 """
 
 from __future__ import annotations
@@ -14,15 +15,15 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
-    HashingTF, IDF, OneHotEncoder, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler,
+    FeatureHasher, HashingTF, IDF, OneHotEncoder, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.exact import is_counted_sale
+from marketlake.operators.keys import materialize
 from marketlake.schema import PRODUCT_CATEGORIES
 from marketlake.sources.tables import Shop
 
@@ -33,13 +34,10 @@ def _held_out(id_col: str) -> F.Column:
 
 def _categorical(cols: list[str]) -> list:
     """Index and one-hot encode text columns; unseen or NULL values get their own slot."""
-    stages = []
-    for c in cols:
-        stages.append(StringIndexer(inputCol=f"{c}_text", outputCol=f"{c}_idx",
-                                    handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_vec",
-                                    handleInvalid="keep"))
-    return stages
+    return [StringIndexer(inputCols=[f"{c}_text" for c in cols], outputCols=[f"{c}_idx" for c in cols],
+                          handleInvalid="keep"),
+            OneHotEncoder(inputCols=[f"{c}_idx" for c in cols], outputCols=[f"{c}_vec" for c in cols],
+                          handleInvalid="keep")]
 
 
 def _text(col: str, features: int) -> list:
@@ -82,7 +80,8 @@ def negative_review_model(shop: Shop) -> DataFrame:
                                              F.lit(0.0)),
                 "overpaid": F.coalesce((F.col("amount") > F.col("price")).cast("double"), F.lit(0.0)),
                 "no_comment": F.col("comment").isNull().cast("double")}))
-    data = _as_category(_as_text(data, ["comment"]), ["status", "category", "condition"])
+    data = materialize(_as_category(_as_text(data, ["comment"]), ["status", "category", "condition"]),
+                       "review-features")
     stages = [*_text("comment", 1 << 14), *_categorical(["status", "category", "condition"]),
               VectorAssembler(inputCols=["comment_vec", "status_vec", "category_vec",
                                          "condition_vec", "amount_d", "price_d", "days_to_review",
@@ -105,7 +104,8 @@ def listing_price_model(shop: Shop) -> DataFrame:
     data = (shop.products.where(F.col("price") > 0)
             .select("product_id", "price", "category", "condition", "title", "description",
                     F.log(F.col("price").cast("double")).alias("log_price")))
-    data = _as_category(_as_text(data, ["title", "description"]), ["category", "condition"])
+    data = materialize(_as_category(_as_text(data, ["title", "description"]), ["category", "condition"]),
+                       "listing-features")
     stages = [*_text("title", 1 << 15), *_text("description", 1 << 15),
               *_categorical(["category", "condition"]),
               VectorAssembler(inputCols=["title_vec", "description_vec", "category_vec",
@@ -117,39 +117,49 @@ def listing_price_model(shop: Shop) -> DataFrame:
             .select("product_id", "price", F.exp("prediction").alias("predicted")))
 
 
+def delivery_features(shop: Shop) -> DataFrame:
+    """Deals with ``days`` from payment to delivery (null unless delivered) and what was known when they were paid.
+
+    ``seller_deliveries`` and ``seller_mean_days`` cover the seller's deliveries
+    up to the month before the payment, so no row sees its own delay.  They are
+    joined by seller and month, which spreads a busy seller over many keys.
+    """
+    deals = shop.purchases_once(shop.purchases.select(
+        "purchase_id", "product_id", "seller_id", "status", "created_at", "paid_at", "delivered_at"))
+    days = F.timestamp_diff("MICROSECOND", F.col("paid_at"), F.col("delivered_at")) / 86_400_000_000.0
+    delivered = (F.col("status") == "delivered") & (F.col("delivered_at") >= F.col("paid_at"))
+    deals = deals.withColumns({"days": F.when(delivered, days),
+                               "month": F.trunc(F.coalesce("paid_at", "created_at"), "month")})
+    done = deals.where("days IS NOT NULL").select("seller_id", F.trunc("delivered_at", "month").alias("month"), "days")
+    months = (done.unionByName(deals.select("seller_id", "month", F.lit(None).cast("double").alias("days")))
+              .groupBy("seller_id", "month").agg(F.count("days").alias("n"), F.sum("days").alias("total")))
+    before = Window.partitionBy("seller_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    history = materialize(months.select(
+        "seller_id", "month", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n"),
+        F.sum("total").over(before).alias("total")), "seller-history")
+    overall = done.agg(F.coalesce(F.avg("days"), F.lit(0.0))).scalar()
+    return (deals.join(history, ["seller_id", "month"], "left")
+            .join(shop.products.select("product_id", "category"), "product_id", "left")
+            .select("purchase_id", "seller_id", "category", "status", "delivered_at", "days",
+                    F.log1p(F.coalesce("n", F.lit(0)).cast("double")).alias("seller_deliveries"),
+                    F.coalesce(F.col("total") / F.nullif("n", F.lit(0)), overall).alias("seller_mean_days")))
+
+
 def delivery_delay_model(shop: Shop) -> DataFrame:
     """Predicted days from payment to delivery for open paid or shipped deals.
 
     Trained on delivered deals; features are the category and the seller's
-    own history (number of past deliveries and their mean delay).
+    earlier deliveries (their number and mean delay).
     """
-    deals = shop.purchases_once(shop.purchases.select(
-        "purchase_id", "product_id", "seller_id", "status", "paid_at", "delivered_at"))
-    products = shop.products.select("product_id", "category")
-    days = (F.unix_micros(F.col("delivered_at").cast("timestamp"))
-            - F.unix_micros(F.col("paid_at").cast("timestamp"))) / 86_400_000_000.0
-    done = (deals.where((F.col("status") == "delivered") & F.col("paid_at").isNotNull()
-                        & F.col("delivered_at").isNotNull() & (F.col("delivered_at") >= F.col("paid_at")))
-            .withColumn("days", days))
-    history = done.groupBy("seller_id").agg(F.count(F.lit(1)).alias("seller_deliveries"),
-                                            F.avg("days").alias("seller_mean_days"))
-    overall = done.agg(F.avg("days")).scalar()
-
-    def features(df: DataFrame) -> DataFrame:
-        return (_as_category(df.join(products, "product_id", "left")
-                             .join(history, "seller_id", "left"), ["category"])
-                .withColumns({"seller_deliveries": F.log1p(F.coalesce("seller_deliveries", F.lit(0))
-                                                           .cast("double")),
-                              "seller_mean_days": F.coalesce("seller_mean_days", overall)}))
-
+    data = materialize(_as_category(delivery_features(shop), ["category"]), "delivery-features")
     stages = [*_categorical(["category"]),
               VectorAssembler(inputCols=["category_vec", "seller_deliveries", "seller_mean_days"],
                               outputCol="features"),
               LinearRegression(featuresCol="features", labelCol="days", regParam=0.1)]
-    model = Pipeline(stages=stages).fit(features(done))
-    open_deals = deals.where((F.col("status") == "paid")
-                             | ((F.col("status") == "shipped") & F.col("delivered_at").isNull()))
-    return (model.transform(features(open_deals))
+    model = Pipeline(stages=stages).fit(data.where("days IS NOT NULL"))
+    open_deals = data.where((F.col("status") == "paid")
+                            | ((F.col("status") == "shipped") & F.col("delivered_at").isNull()))
+    return (model.transform(open_deals)
             .select("purchase_id", "seller_id", "category",
                     F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days")))
 
@@ -184,60 +194,63 @@ def buyer_segments(shop: Shop, k: int = 4, seed: int = 7) -> DataFrame:
         (F.col("spend") / F.col("deals")).alias("mean_deal"))
 
 
-def product_recommendations(shop: Shop, k: int = 5, seed: int = 7) -> DataFrame:
-    """Up to k active listings per buyer, from buyers with similar purchase histories.
+def product_recommendations(shop: Shop, k: int = 5) -> DataFrame:
+    """Up to k active listings per buyer that buyers of the same taste bought most.
 
-    Implicit-feedback alternating least squares on (buyer, product) purchase
-    counts; listings the buyer already bought and inactive listings are
-    skipped.
+    Buyers who buy mostly in one category are alike.  ``score`` is the share of
+    them who bought the listing.  A buyer with m own listings needs the first
+    k + m places of that ranking at most, so exactly those are looked up and the
+    own ones dropped: nobody gets fewer than k while the ranking has more.
     """
-    counts = (shop.purchases_once(shop.purchases.select("purchase_id", "buyer_id", "product_id"))
-              .groupBy("buyer_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("n")))
-    als = ALS(userCol="buyer_id", itemCol="product_id", ratingCol="n", implicitPrefs=True,
-              rank=16, maxIter=10, regParam=0.05, seed=seed, coldStartStrategy="drop")
-    model = als.fit(counts.withColumns({"buyer_id": F.col("buyer_id").cast("int"),
-                                        "product_id": F.col("product_id").cast("int")}))
-    recs = (model.recommendForAllUsers(k * 4)
-            .select(F.col("buyer_id").cast("bigint"), F.posexplode("recommendations").alias("pos", "r"))
-            .select("buyer_id", F.col("r.product_id").cast("bigint").alias("product_id"),
-                    F.col("r.rating").cast("double").alias("score")))
-    active = shop.products.where(F.col("status") == "active").select("product_id")
-    fresh = (recs.join(active, "product_id", "left_semi")
-             .join(counts.select("buyer_id", "product_id"), ["buyer_id", "product_id"], "left_anti"))
-    ranked = fresh.withColumn("rank", F.row_number().over(
-        Window.partitionBy("buyer_id").orderBy(F.col("score").desc(), "product_id")))
-    return ranked.where(F.col("rank") <= k).select("buyer_id", "product_id",
-                                                    F.col("rank").cast("int"), "score")
+    bought = materialize(
+        shop.purchases.where(F.col("buyer_id").isNotNull())
+        .join(shop.products.select("product_id", "category", (F.col("status") == "active").alias("active")), "product_id")
+        .groupBy("buyer_id", "product_id").agg(F.first("category").alias("category"), F.first("active").alias("active")),
+        "bought-listings")
+    per_category = bought.groupBy("buyer_id", F.coalesce("category", F.lit("")).alias("category")).agg(F.count("*").alias("n"))
+    buyers = materialize(per_category.groupBy("buyer_id").agg(
+        F.max(F.struct("n", "category"))["category"].alias("taste"), F.sum("n").alias("m")), "buyer-tastes")
+    most = buyers.agg(F.max("m")).first()[0] or 0
+    sizes = buyers.groupBy("taste").agg(F.count("*").alias("buyers"))
+    popular = (bought.where("active").join(buyers, "buyer_id").groupBy("taste", "product_id").agg(F.count("*").alias("n")))
+    place = F.row_number().over(Window.partitionBy("taste").orderBy(F.col("n").desc(), "product_id"))
+    ranking = (popular.withColumn("place", place).where(F.col("place") <= most + k).join(sizes, "taste")
+               .select("taste", "place", "product_id", (F.col("n") / F.col("buyers")).alias("score")))
+    wanted = buyers.select("buyer_id", "taste", F.explode(F.sequence(F.lit(1), (F.col("m") + k).cast("int"))).alias("place"))
+    fresh = (wanted.join(materialize(ranking, "popular-listings"), ["taste", "place"])
+             .join(bought.select("buyer_id", "product_id"), ["buyer_id", "product_id"], "left_anti"))
+    rank = F.row_number().over(Window.partitionBy("buyer_id").orderBy("place"))
+    return fresh.withColumn("rank", rank).where(F.col("rank") <= k).select("buyer_id", "product_id", "rank", "score")
 
 
 def payment_failure_model(shop: Shop) -> DataFrame:
     """Score held-out payment attempts by their risk of failing.
 
-    Features: normalised method, amount, hour and weekday of the attempt, how
-    far the amount is from the deal's, whether it precedes the deal, and the
-    deal's status.
+    Features are what is known at the attempt: its method (free text, hashed to
+    a fixed width), amount, hour and weekday, whether the amount differs from the
+    deal's, how long ago the deal was made, and whether an attempt came before.
     """
     pays = shop.payments.select(
         "payment_id", "purchase_id", "amount", "method", "created_at",
-        (F.col("status") == "failed").cast("int").alias("label"))
+        F.coalesce(F.col("status") == "failed", F.lit(False)).cast("int").alias("label"))
     deals = shop.purchases_once(shop.purchases.select(
-        "purchase_id", F.col("amount").alias("deal_amount"), F.col("status").alias("deal_status"),
-        F.col("created_at").alias("deal_at")))
-    data = (pays.join(deals, "purchase_id", "left")
-            .withColumns({
-                "method_key": F.lower(F.regexp_replace("method", r"(?U)^\s+|\s+$", "")),
-                "log_amount": F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0))),
-                "hour": F.hour("created_at").cast("double"),
-                "weekday": F.dayofweek("created_at").cast("double"),
-                "mismatch": F.coalesce((F.col("amount") != F.col("deal_amount")).cast("double"),
-                                       F.lit(1.0)),
-                "before_deal": F.coalesce((F.col("created_at") < F.col("deal_at")).cast("double"),
-                                          F.lit(0.0))}))
-    data = _as_category(data, ["method_key", "deal_status"])
-    stages = [*_categorical(["method_key", "deal_status"]),
-              VectorAssembler(inputCols=["method_key_vec", "deal_status_vec", "log_amount", "hour",
-                                         "weekday", "mismatch", "before_deal"], outputCol="features"),
-              LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01)]
+        "purchase_id", F.col("amount").alias("deal_amount"), F.col("created_at").alias("deal_at")))
+    hours = F.timestamp_diff("SECOND", F.col("deal_at"), F.col("created_at")) / 3600.0
+    first = shop.payments.groupBy("purchase_id").agg(F.min("created_at").alias("first_at"))
+    data = materialize(pays.join(deals, "purchase_id", "left").join(first, "purchase_id", "left").select(
+        "payment_id", "label",
+        F.coalesce((F.col("first_at") < F.col("created_at")).cast("double"), F.lit(0.0)).alias("retry"),
+        F.coalesce(F.lower(F.regexp_replace("method", r"(?U)^\s+|\s+$", "")), F.lit("")).alias("method_key"),
+        F.dayofweek("created_at").cast("string").alias("weekday"), F.hour("created_at").cast("string").alias("hour"),
+        F.log1p(F.greatest(F.coalesce(F.col("amount").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_amount"),
+        F.coalesce((F.col("amount") != F.col("deal_amount")).cast("double"), F.lit(1.0)).alias("mismatch"),
+        F.coalesce((hours < 0).cast("double"), F.lit(0.0)).alias("before_deal"),
+        F.log1p(F.greatest(F.coalesce(hours, F.lit(0.0)), F.lit(0.0))).alias("log_hours")), "payment-features")
+    stages = [FeatureHasher(inputCols=["method_key", "weekday", "hour"], outputCol="hashed", numFeatures=1 << 10),
+              VectorAssembler(inputCols=["hashed", "log_amount", "mismatch", "before_deal", "log_hours",
+                                         "retry"],
+                              outputCol="features"),
+              LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001)]
     model = Pipeline(stages=stages).fit(data.where(~_held_out("payment_id")))
     return (model.transform(data.where(_held_out("payment_id")))
             .select("payment_id", "label", vector_to_array("probability")[1].alias("score")))

@@ -114,6 +114,14 @@ class FolderStore:
             raise RuntimeError(f"could not commit batch {batch_id} of {name}")
         return True
 
+    def append_tables(self, name: str, tables: dict[str, DataFrame], batch_id: str) -> None:
+        """Commit several tables as one batch of ``name``: all become visible together."""
+        staged = f"{self.root}/{STAGING}/{name}-{uuid.uuid4().hex}"
+        for table, rows in tables.items():
+            rows.write.parquet(f"{staged}/{table}")
+        if not self._commit(staged, self._p(name, batch_id)):
+            raise RuntimeError(f"could not commit batch {batch_id} of {name}")
+
     def replace(self, name: str, df: DataFrame) -> str:
         """Commit ``df`` as the newest version of ``name``; returns its path.
 

@@ -19,15 +19,17 @@ stream checkpoints under the shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.exact import (
     exact_sum, exact_sum_or_zero, is_counted_sale, mean_of, month_label,
 )
+from marketlake.operators.keys import materialize
 from marketlake.operators.ranking import prior_max
 from marketlake.plans import loading, reports
 from marketlake.schema import ALL_SCHEMAS, PURCHASE_STATUSES
@@ -299,13 +301,28 @@ def _backlog(state: DataFrame) -> DataFrame:
 # lateness, windows, sessions, alerts
 # ---------------------------------------------------------------------------
 
+def _received_clock(batch: DataFrame, earlier: Row | None) -> DataFrame:
+    """``last, up_to_last, before_last``: last received_at, largest changed_at up to it and before it."""
+    rows = batch.select("received_at", "changed_at")
+    if earlier and earlier["last"]:
+        kept = [(earlier["last"], earlier["up_to_last"])]
+        if earlier["before_last"]:  # any time before the last will do
+            kept.append((earlier["last"] - dt.timedelta(microseconds=1), earlier["before_last"]))
+        rows = rows.unionByName(batch.sparkSession.createDataFrame(kept, rows.schema))
+    per_time = rows.groupBy("received_at").agg(F.max("changed_at").alias("m"))
+    last = per_time.agg(F.max("received_at")).first()[0]
+    return per_time.agg(F.max("received_at").alias("last"), F.max("m").alias("up_to_last"),
+                        F.max(F.when(F.col("received_at") < F.lit(last).cast("timestamp_ntz"), F.col("m"))).alias("before_last"))
+
+
 def stream_late_updates(spark: SparkSession, root: str, store: FolderStore,
                         checkpoint: str) -> DataFrame:
     """Per day of changed_at: updates on time and later than a one-day watermark.
 
     An update's watermark is the largest changed_at among updates received
-    strictly before it, minus one day; the largest changed_at of earlier
-    micro-batches is carried in a one-row state table.
+    strictly before it, minus one day.  A one-row state table carries the last
+    received_at of earlier micro-batches, the largest changed_at up to it, and
+    the largest before it, which holds for rows received at that same time.
     """
     updates = read_stream(spark, root, "purchase_updates").dropDuplicates()
     totals = _sums(store, "late_updates_totals", ["day"],
@@ -313,21 +330,19 @@ def stream_late_updates(spark: SparkSession, root: str, store: FolderStore,
                     "late": lambda: F.count(F.when(F.col("late"), 1))}, {})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        carried = (store.read("late_updates_clock").first()[0]
-                   if store.exists("late_updates_clock") else None)
+        clock = store.read("late_updates_clock").first() if store.exists("late_updates_clock") else None
         seen = prior_max(batch, "received_at", "changed_at", "seen_max")
-        if carried is not None:
-            seen = seen.withColumn("seen_max", F.greatest("seen_max", F.lit(carried)))
+        if clock and clock["last"]:
+            carried = F.when(F.col("received_at") > F.lit(clock["last"]), F.lit(clock["up_to_last"])).otherwise(
+                F.lit(clock["before_last"]).cast("timestamp_ntz"))
+            seen = seen.withColumn("seen_max", F.greatest("seen_max", carried))
         marked = seen.withColumn(
             "late", F.coalesce(F.col("changed_at") < F.col("seen_max") - F.expr("INTERVAL 1 DAY"),
                                F.lit(False)))
         store.append_once("late_updates", marked.where("late").drop("late", "seen_max"),
                           _batch_name(batch_id))
         totals.apply(marked.withColumn("day", F.to_date("changed_at")), batch_id)
-        clock = batch.agg(F.max("changed_at").alias("m"))
-        if carried is not None:
-            clock = clock.select(F.greatest("m", F.lit(carried)).alias("m"))
-        store.replace("late_updates_clock", clock)
+        store.replace("late_updates_clock", _received_clock(batch, clock))
 
     run_to_end(updates, f"{checkpoint}/late_updates", handle)
     return totals.read().select("day", F.col("on_time").cast("bigint"),
@@ -400,9 +415,10 @@ def stream_negative_review_alerts(spark: SparkSession, root: str, shop: Shop, si
                                   checkpoint: str, max_rating: int = 2) -> DataFrame:
     """Alerts for low-rated reviews, appended once each to a Parquet sink."""
     reviews = read_stream(spark, root, "reviews").where(F.col("rating") <= max_rating)
-    static = Shop(users=shop.users, products=shop.products, purchases=shop.purchases,
-                  reviews=reviews)
-    alerts = reports.negative_reviews(static, max_rating=max_rating, with_id=True, ordered=False)
+    once = Shop(users=materialize(shop.users_once("user_id", "name"), "users-once"), products=shop.products,
+                purchases=materialize(shop.purchases_once(shop.purchases.select("purchase_id", "product_id")),
+                                      "purchases-once"), reviews=reviews)
+    alerts = reports.review_lines(once, max_rating)
     run_to_end(alerts, f"{checkpoint}/negative_review_alerts", sink_path=sink)
     return spark.read.schema(alerts.schema).parquet(sink)
 

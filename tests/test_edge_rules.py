@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from types import SimpleNamespace
 
 from marketlake.functions.parse import parse_timestamp
+from marketlake.operators.ranking import prior_max
 from marketlake.plans import reports
 from marketlake.session import scratch_path
 from marketlake.sources.store import FolderStore
+from marketlake.streaming.jobs import _received_clock
 
 
 def test_times_must_be_real_and_whole_texts(spark):
@@ -32,3 +35,26 @@ def test_rating_threshold_is_not_rounded(spark):
     shop = SimpleNamespace(users=users, products=none, purchases=none, reviews=none, users_once=lambda *c: users.select(*c),
                            purchases_once=lambda df=None: none if df is None else df)
     assert [r.user_id for r in reports.top_rated_user_activity(shop, "4.84").collect()] == [2]
+
+
+def test_prior_max_counts_strictly_earlier_rows(spark):
+    rows = spark.createDataFrame([(1, 5), (2, 9), (2, 7), (3, 1), (9, 0), (None, 4)], "at int, v int")
+    got = {(r["at"], r["v"], r["m"]) for r in prior_max(rows, "at", "v", "m", partitions=3).collect()}
+    assert got == {(1, 5, None), (2, 9, 5), (2, 7, 5), (3, 1, 9), (9, 0, 9), (None, 4, None)}
+
+
+def test_clock_keeps_apart_rows_received_at_the_last_time(spark):
+    def day(n):
+        return dt.datetime(2025, 1, n)
+
+    def clock(rows, earlier):
+        batch = spark.createDataFrame(rows, "received_at timestamp_ntz, changed_at timestamp_ntz")
+        return _received_clock(batch, earlier).first()
+
+    first = clock([(day(5), day(3)), (day(6), day(4))], None)
+    assert tuple(first) == (day(6), day(4), day(3))
+    same = clock([(day(6), day(5))], first)
+    assert tuple(same) == (day(6), day(5), day(3))
+    assert tuple(clock([(day(8), day(1))], same)) == (day(8), day(5), day(5))
+    assert tuple(clock([], same)) == tuple(same)
+    assert tuple(clock([], None)) == (None, None, None)

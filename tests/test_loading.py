@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.plans import loading
@@ -74,6 +75,49 @@ def test_quarantine_keeps_first_holder(spark):
     assert store.read("users", USERS.schema).count() == 7
 
 
+def test_quarantine_goes_on_after_a_stop(spark, monkeypatch):
+    store = _store(spark)
+    store.append_once("users", fixture_shop(spark, repeat_rows=False).users, "seed")
+    batch = _signups(spark, [(1, "s@x.test", "S", "0000000401", None, None),
+                             (2, "s@x.test", "S2", "0000000402", None, None)])
+    append = FolderStore.append_once
+
+    def stop_at_quarantine(self, name, df, batch_id):
+        if name == "user_signups_quarantine":
+            raise RuntimeError("stopped")
+        return append(self, name, df, batch_id)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FolderStore, "append_once", stop_at_quarantine)
+        with pytest.raises(RuntimeError):
+            loading.quarantine_user_signups(spark, batch, store, now=NOW)
+    out = {r["line_no"]: r["reasons"] for r in loading.quarantine_user_signups(spark, batch, store, now=NOW).collect()}
+    assert out == {1: [], 2: ["unique"]}
+    assert store.read("users", USERS.schema).count() == 7
+    assert [r["line_no"] for r in store.read("user_signups_quarantine").collect()] == [2]
+
+
+def test_a_rerun_returns_its_own_violations(spark):
+    store = _store(spark)
+    shop = fixture_shop(spark, repeat_rows=False)
+    bad = shop.products.withColumn("product_id", F.col("product_id") + 1000).withColumn("category", F.lit("cars"))
+    parents = {"users": shop.users}
+    counts = [loading.load_table(spark, "products", batch, store, parents).count()
+              for batch in (shop.products, bad, shop.products, bad)]
+    assert counts == [0, 8, 0, 8]
+    assert store.read("products").count() == 8
+
+
+def test_shop_batches_differ_by_any_table(spark):
+    store = _store(spark)
+    shop = fixture_shop(spark, repeat_rows=False)
+    tables = {n: getattr(shop, n) for n in SHOP_SPECS}
+    fewer = dict(tables, reviews=shop.reviews.where("review_id != 200"))
+    for batch in (tables, fewer, tables):
+        assert loading.load_shop_batch(spark, batch, store).count() == 0
+    assert len(store.segments("shop")) == 2
+
+
 def test_product_batch_rules(spark):
     store = _store(spark)
     shop = fixture_shop(spark, repeat_rows=False)
