@@ -1,7 +1,7 @@
 """Iterative graph algorithms on edge DataFrames.
 
 Both algorithms run as a loop of ordinary joins and aggregations.  Every
-iteration's result is checkpointed into the shared checkpoint folder, which
+iteration's result is written into the shared checkpoint folder, which
 cuts the lineage (plans do not grow with the iteration count) and makes the
 loop restartable from the last written step if executors are lost.
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.keys import materialize
 from marketlake.session import checkpoint_root
 
 #: Links that one task rewires, about; few links then do not leave many small files.
@@ -40,11 +41,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     constant factor, so a chain of n nodes takes about log n steps.  The loop
     ends when every node hangs under one that hangs under none.
     """
-    checkpoint_root(edges.sparkSession)
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct().checkpoint()
+    def written(step: DataFrame) -> DataFrame:
+        return materialize(step, "components")
+
+    pairs = written(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
     tasks = 1 + pairs.count() // LINKS_PER_TASK
-    links = (pairs.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-             .coalesce(tasks).checkpoint())
+    links = written(pairs.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                    .distinct().coalesce(tasks))
 
     def hangs_in_stars() -> bool:
         rows, nodes = links.agg(F.count("*"), F.count_distinct("u")).first()
@@ -52,15 +55,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     while not hangs_in_stars():
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).coalesce(tasks).checkpoint()
-        large = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .distinct().coalesce(tasks).checkpoint())
+        least = written(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).coalesce(tasks))
+        large = written(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                        .distinct().coalesce(tasks))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        links = (large.join(least, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))))
-                 .select("col.u", F.col("col.m").alias("v")).where("u != v").distinct()
-                 .coalesce(tasks).checkpoint())
-    return (_nodes(pairs, "a", "b").join(links.withColumnRenamed("u", "node"), "node", "left")
-            .select("node", F.coalesce("v", "node").alias("component")).coalesce(tasks).checkpoint())
+        links = written(
+            large.join(least, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))))
+            .select("col.u", F.col("col.m").alias("v")).where("u != v").distinct().coalesce(tasks))
+    return written(_nodes(pairs, "a", "b").join(links.withColumnRenamed("u", "node"), "node", "left")
+                   .select("node", F.coalesce("v", "node").alias("component")).coalesce(tasks))
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
