@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 #: Settings every job relies on: adaptive execution (runtime broadcast
 #: decisions, skewed-partition splitting, partition coalescing), ANSI
-#: arithmetic, and a zoneless clock so that timestamps mean the same
-#: everywhere.
+#: arithmetic, a zoneless clock so that timestamps mean the same everywhere,
+#: and stream state on disk, since remembered ids outgrow executor memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
