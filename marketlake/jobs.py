@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import quality
-from marketlake.plans import analytics, estimates, loading, models, networks, publish, reports
+from marketlake.plans import accounts, analytics, batch_rows, estimates, loading, models, networks, publish, reports
 from marketlake.schema import SHOP_SPECS
 from marketlake.session import scratch_path
 from marketlake.sources.store import FolderStore
@@ -173,6 +173,17 @@ def load_shop_batch(spark: SparkSession, root: str) -> DataFrame:
     return loading.load_shop_batch(spark, tables, store)
 
 
+def load_valid_shop_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Load the valid rows of the five tables into an empty store and set the others aside."""
+    store = _store(spark, root, "load-valid-shop-rows")
+    return batch_rows.load_valid_rows(spark, {n: read_table(spark, root, n) for n in SHOP_SPECS}, store, "batch")
+
+
+def merge_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Merge accounts that share an email or phone and move what refers to them."""
+    return accounts.merge_duplicate_accounts(read_shop(spark, root), _store(spark, root, "merge-duplicate-accounts"))
+
+
 def upsert_purchase_updates(spark: SparkSession, root: str) -> DataFrame:
     """Merge the status feed into a store whose purchases start as the given table."""
     store = _store(spark, root, "upsert-purchase-updates", "purchases")

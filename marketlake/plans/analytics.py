@@ -598,17 +598,21 @@ WHERE status = 'pending' AND DATE '2026-01-01' - CAST(created_at AS DATE) >= 7
 """
 
 
-def duplicate_user_contacts(shop: Shop) -> DataFrame:
-    """Distinct accounts sharing a normalised email or phone."""
+def account_contacts(shop: Shop) -> DataFrame:
+    """``kind, contact_key, user_id``: each account's normalised email and phone, unless empty."""
     users = shop.users.select("user_id", "email", "phone")
-    keys = (users.select(F.lit("email").alias("kind"),
+    return (users.select(F.lit("email").alias("kind"),
                          _unicode_trim_lower("email").alias("contact_key"), "user_id")
             .unionByName(users.select(F.lit("phone").alias("kind"),
                                       F.regexp_replace("phone", "[^0-9]", "").alias("contact_key"),
                                       "user_id"))
             .where(F.col("contact_key").isNotNull() & (F.col("contact_key") != ""))
             .distinct())
-    return (keys.groupBy("kind", "contact_key")
+
+
+def duplicate_user_contacts(shop: Shop) -> DataFrame:
+    """Distinct accounts sharing a normalised email or phone."""
+    return (account_contacts(shop).groupBy("kind", "contact_key")
             .agg(F.count("user_id").alias("accounts"),
                  F.array_sort(F.collect_list("user_id")).alias("user_ids"))
             .where(F.col("accounts") >= 2))

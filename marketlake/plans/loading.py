@@ -139,7 +139,7 @@ def batch_id_of(df: DataFrame, key: str) -> str:
     return hashlib.sha1(repr(tuple(row)).encode()).hexdigest()[:20]
 
 
-def _write_list(store: FolderStore, name: str, batch: str, rows: DataFrame) -> DataFrame:
+def write_list(store: FolderStore, name: str, batch: str, rows: DataFrame) -> DataFrame:
     """Store what a batch led to under its own id, in place of an earlier attempt, and read it back."""
     store.replace(f"{name}/{batch}", rows)
     return store.read(f"{name}/{batch}")
@@ -156,7 +156,7 @@ def load_users(spark: SparkSession, signups: DataFrame, store: FolderStore,
     if store.has_batch("users", batch):  # committed by an earlier run
         return store.read(f"users_load_violations/{batch}")
     stored = store.read("users", USERS.schema)
-    violations = _write_list(store, "users_load_violations", batch, signup_violations(signups, stored))
+    violations = write_list(store, "users_load_violations", batch, signup_violations(signups, stored))
     if violations.isEmpty():
         typed = apply_defaults(signups, now)
         keyed = typed.join(assign_keys(signups, stored), "line_no")
@@ -176,7 +176,7 @@ def quarantine_user_signups(spark: SparkSession, signups: DataFrame, store: Fold
     if store.has_batch("users", batch):
         outcome = store.read(f"user_signups_outcome/{batch}")
     else:
-        outcome = _write_list(store, "user_signups_outcome", batch,
+        outcome = write_list(store, "user_signups_outcome", batch,
                               signup_outcome(signups, store.read("users", USERS.schema), now))
         accepted = outcome.where("accepted").select("line_no", "user_id", "rating", "created_at")
         rows = (accepted.join(signups.select("line_no", "email", "name", "phone"), "line_no")
@@ -229,7 +229,7 @@ def load_table(spark: SparkSession, name: str, batch: DataFrame, store: FolderSt
     stored = store.read(name, spec.schema)
     found = (table_violations(batch, name, parents, stored)
              .select(F.col("row_key").alias(spec.key), "rule", "column_name").distinct())
-    violations = _write_list(store, f"{name}_load_violations", batch_name, found)
+    violations = write_list(store, f"{name}_load_violations", batch_name, found)
     if violations.isEmpty():
         store.append_once(name, batch.select(*spec.columns), batch_name)
     return violations
@@ -251,7 +251,7 @@ def load_shop_batch(spark: SparkSession, tables: dict[str, DataFrame], store: Fo
     frames = [table_violations(tables[n], n, tables) for n in order]
     found = (quality.union_all(frames)
              .select("table_name", "row_key", "rule", "column_name").distinct())
-    violations = _write_list(store, "shop_load_violations", bundle, found)
+    violations = write_list(store, "shop_load_violations", bundle, found)
     if violations.isEmpty():
         store.append_tables("shop", {n: tables[n].select(*SHOP_SPECS[n].columns) for n in order}, bundle)
     return violations
