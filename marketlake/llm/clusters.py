@@ -21,8 +21,9 @@ from marketlake.operators.graph import connected_components
 #: Texts of a large cluster in one block.
 BLOCK = 400
 
-#: Distinct sorted shingles of each text, and a signature row for each or None.
-Prepare = Callable[[pa.Array], tuple[list[np.ndarray], np.ndarray | None]]
+#: For every way to compare texts: distinct sorted shingles of each text, and a signature row for each or None.
+#: A text without shingles takes no part in that way.
+Prepare = Callable[[pa.Array], list[tuple[list[np.ndarray], np.ndarray | None]]]
 
 
 def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,11 +41,17 @@ def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(firsts[linked]), pa.array(ids[linked])], ["a", "b"])
 
 
+def links_to_first(items: DataFrame) -> DataFrame:
+    """``a, b``: links from the smallest ``id`` of each ``band`` (both long) to the others."""
+    return (items.select("band", "id").repartition("band").sortWithinPartitions("band", "id")
+            .mapInArrow(_to_first, "a long, b long"))
+
+
 def candidate_clusters(items: DataFrame) -> DataFrame:
     """``id, cluster`` of the ``items`` (``id`` long, ``bands`` array of int) that share a band with another."""
-    links = (items.where("id IS NOT NULL").select(F.posexplode("bands").alias("place", "hash"), "id")
-             .select((F.shiftleft(F.col("place").cast("long"), 32) + F.col("hash")).alias("band"), "id")
-             .repartition("band").sortWithinPartitions("band", "id").mapInArrow(_to_first, "a long, b long"))
+    links = links_to_first(
+        items.where("id IS NOT NULL").select(F.posexplode("bands").alias("place", "hash"), "id")
+        .select((F.shiftleft(F.col("place").cast("long"), 32) + F.col("hash")).alias("band"), "id"))
     return connected_components(links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("cluster"))
 
 
@@ -101,25 +108,31 @@ def verified_links(texts: DataFrame, clusters: DataFrame, prepare: Prepare, perc
         key = None
 
         def links() -> Iterator[pa.RecordBatch]:
-            ids, blocks, sets, signatures = zip(*held)
-            sets = [s for part in sets for s in part]
-            found = _compare(np.concatenate(ids), np.concatenate(blocks), sets,
-                             None if signatures[0] is None else np.concatenate(signatures), percent, least_equal or [])
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+            ids, blocks, ways = zip(*held)
+            ids, blocks = np.concatenate(ids), np.concatenate(blocks)
+            for way in zip(*ways):
+                sets, signatures = zip(*way)
+                sets = [s for part in sets for s in part]
+                used = np.flatnonzero([len(s) > 0 for s in sets])
+                if len(used) < 2:
+                    continue
+                found = _compare(ids[used], blocks[used], [sets[k] for k in used],
+                                 None if signatures[0] is None else np.concatenate(signatures)[used], percent, least_equal or [])
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
         for whole in batches:
             for first in range(0, whole.num_rows, 1_000):
                 batch = whole.slice(first, 1_000)
-                sets, signatures = prepare(batch.column(5))
+                ways = prepare(batch.column(5))
                 groups = np.stack([np.asarray(batch.column(k), np.int64) for k in range(3)], 1)
                 cuts = [0, *(np.flatnonzero((groups[1:] != groups[:-1]).any(axis=1)) + 1), batch.num_rows]
                 for lo, hi in zip(cuts[:-1], cuts[1:]):
                     if key != (key := tuple(groups[lo])) and held:
                         yield from links()
                         held = []
-                    held.append((np.asarray(batch.column(4))[lo:hi], np.asarray(batch.column(3))[lo:hi], sets[lo:hi],
-                                 None if signatures is None else signatures[lo:hi]))
+                    held.append((np.asarray(batch.column(4))[lo:hi], np.asarray(batch.column(3))[lo:hi],
+                                 [(sets[lo:hi], None if signatures is None else signatures[lo:hi]) for sets, signatures in ways]))
         if held:
             yield from links()
 

@@ -3,8 +3,12 @@
 A line is the set of its character shingles.  Equal lines are one from the
 start.  The others meet through bands of min-hashes, wide enough to find nearly
 every similar pair, and are confirmed by the exact Jaccard similarity of their
-sets.  Connected components of confirmed links then keep one line each: the one
-that comes first by ``doc_id`` and place.
+sets.  One changed character breaks as many shingles as they are wide, so lines
+of up to ``SHORT`` characters are also compared by narrow shingles.  Long lines
+are not: they share most narrow shingles with any text of their language.  In
+the shortest lines even one character is too much for that; they are linked if
+they are equal but for one character.  Connected components of all links then
+keep one line each: the one that comes first by ``doc_id`` and place.
 """
 
 from __future__ import annotations
@@ -16,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.clusters import candidate_clusters, verified_links
-from marketlake.llm.text import WHITE_SPACE, LOWER, RangeHash, bands, character_shingles, min_hashes, runs, text_chunks
+from marketlake.llm.clusters import candidate_clusters, links_to_first, verified_links
+from marketlake.llm.text import WHITE_SPACE, LOWER, RangeHash, bands, character_shingles, min_hashes, mix, runs, text_chunks
 from marketlake.operators.graph import connected_components
 from marketlake.session import scratch_path
 
@@ -27,10 +31,52 @@ WIDTH = 8
 PERCENT = 80
 HASHES = 80
 BAND_ROWS = 5
+#: Lines of at most so many characters are also compared by shingles of ``NARROW`` characters.
+SHORT = 200
+NARROW = 3
+#: Shingles whose min-hashes bring short lines together; unrelated lines share too many of ``NARROW`` characters.
+MEETING = 5
+MEETING_HASHES = 100
+#: Fewest and most characters of lines that are one if a single character differs.
+ONE_APART = (20, 40)
+
+
+def _lengths(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Characters in each byte range."""
+    before = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    return before[ends] - before[starts]
+
+
+def _ragged(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(values))
+
+
+def _line_bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """Bands of each line; short lines have more."""
+    wide = bands(min_hashes(*character_shingles(data, starts, ends, WIDTH), HASHES), BAND_ROWS)
+    short = _lengths(data, starts, ends) <= SHORT
+    more = np.zeros((len(starts), MEETING_HASHES // BAND_ROWS), np.int32)
+    if short.any():
+        more[short] = bands(min_hashes(*character_shingles(data, starts[short], ends[short], MEETING), MEETING_HASHES), BAND_ROWS)
+    sizes = wide.shape[1] + more.shape[1] * short
+    found = np.hstack((wide, more))
+    return _ragged(found[np.arange(found.shape[1]) < sizes[:, None]], sizes)
+
+
+def _without_one(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """For every character of a line of ``ONE_APART`` characters, a hash of the place and the rest of the line."""
+    sizes = _lengths(data, starts, ends)
+    sizes[(sizes < ONE_APART[0]) | (sizes > ONE_APART[1])] = 0
+    places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    number = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at = number + np.repeat(np.searchsorted(places, starts), sizes)
+    hashed = RangeHash(LOWER[data])
+    left, right = hashed(np.repeat(starts, sizes), places[at]), hashed(places[at + 1], np.repeat(ends, sizes))
+    return _ragged(mix(mix(left + number.astype(np.uint64)) + right).view(np.int64), sizes)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, key, bands`` of every line with a visible character; lines count from 0."""
+    """``doc_id, line, key, bands, rests`` of every line with a visible character; lines count from 0."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, data, offsets in text_chunks(batch.column(1)):
@@ -45,23 +91,29 @@ def _lines(docs: DataFrame) -> DataFrame:
                 if not len(starts):
                     continue
                 keys, first, same = np.unique(RangeHash(LOWER[data])(starts, ends), return_index=True, return_inverse=True)
-                found = bands(min_hashes(*character_shingles(data, starts[first], ends[first], WIDTH), HASHES), BAND_ROWS)
-                found = found[same]
+                same = pa.array(same)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(rows + row)).cast(pa.int64()), pa.array(number.astype(np.int32)),
-                    pa.array(keys[same].view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(0, found.size + 1, found.shape[1], dtype=np.int32), found.ravel())],
-                    ["doc_id", "line", "key", "bands"])
+                    pa.array(keys.view(np.int64)).take(same), _line_bands(data, starts[first], ends[first]).take(same),
+                    _without_one(data, starts[first], ends[first]).take(same)],
+                    ["doc_id", "line", "key", "bands", "rests"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, line int, key long, bands array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        cut, "doc_id long, line int, key long, bands array<int>, rests array<long>")
 
 
-def _line_sets(column: pa.Array) -> tuple[list[np.ndarray], None]:
-    sets: list[np.ndarray] = []
+def _line_sets(column: pa.Array) -> list[tuple[list[np.ndarray], None]]:
+    """Wide shingles of each line, and narrow ones of short lines."""
+    wide: list[np.ndarray] = []
+    narrow: list[np.ndarray] = []
     for _, _, data, offsets in text_chunks(column):
-        values, sizes = character_shingles(data, offsets[:-1], offsets[1:], WIDTH)
-        sets += map(np.unique, np.split(values, np.cumsum(sizes)[:-1]))
-    return sets, None
+        starts, ends = offsets[:-1], offsets[1:]
+        short = _lengths(data, starts, ends) <= SHORT
+        for sets, width in ((wide, WIDTH), (narrow, NARROW)):
+            values, sizes = character_shingles(data, starts, ends, width)
+            sets += map(np.unique, np.split(values, np.cumsum(sizes)[:-1]))
+        narrow[-len(short):] = [s if own else s[:0] for s, own in zip(narrow[-len(short):], short)]
+    return [(wide, None), (narrow, None)]
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -79,7 +131,8 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     lines = spark.read.parquet(path)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line")
     path = scratch_path(spark, "distinct")
-    lines.groupBy("key").agg(F.min(place).alias("place"), F.first("bands").alias("bands")).write.parquet(path)
+    lines.groupBy("key").agg(F.min(place).alias("place"), F.first("bands").alias("bands"),
+                             F.first("rests").alias("rests")).write.parquet(path)
     distinct = spark.read.parquet(path)
 
     clusters = candidate_clusters(distinct.select(F.col("key").alias("id"), "bands"))
@@ -89,7 +142,8 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
              .join(wanted.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("doc")))
              .select("lines", F.explode("wanted").alias("w"))
              .select(F.col("w.key").alias("id"), F.get("lines", F.col("w.line")).alias("text")).where("text IS NOT NULL"))
-    groups = connected_components(verified_links(texts, clusters, _line_sets, percent), "a", "b")
+    one_apart = links_to_first(distinct.select(F.explode("rests").alias("band"), F.col("key").alias("id")))
+    groups = connected_components(verified_links(texts, clusters, _line_sets, percent).unionByName(one_apart), "a", "b")
     kept = distinct.join(groups, F.col("key") == F.col("node"), "left").select(
         "key", "place", F.coalesce("component", "key").alias("component"))
     first = kept.groupBy("component").agg(F.min("place").alias("first"))

@@ -99,9 +99,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     distinct.write.parquet(path)
     distinct = spark.read.parquet(path)
 
-    def prepare(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    def prepare(column: pa.Array) -> list[tuple[list[np.ndarray], np.ndarray]]:
         sets = list(_shingle_sets(column, width))
-        return sets, _signatures(sets).astype(np.uint16)
+        return [(sets, _signatures(sets).astype(np.uint16))]
 
     links = verified_links(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), candidate_clusters(distinct),
                            prepare, percent, pruning_bounds(percent, miss))

@@ -99,20 +99,27 @@ def test_pruning_bounds_grow_with_the_accepted_miss():
 
 
 def test_repeated_lines_match_all_pairs(docs, rows):
-    first, where = {}, defaultdict(list)
+    where = defaultdict(list)
     for k, text, *_ in rows:
         for i, line in enumerate((text or "").split("\n")):
             if SPACE_WORD.search(line):
                 where[line.translate(LOWER)].append((k, i))
+    linked = []
+    for width, longest in ((8, 1 << 40), (3, 200)):
+        grams = {min(at): {line[j:j + width] for j in range(max(1, len(line) - width + 1))}
+                 for line, at in where.items() if len(line) <= longest}
+        postings = defaultdict(set)
+        for at, found in grams.items():
+            for g in found:
+                postings[g].add(at)
+        linked += [(a, b) for a in grams for b in set().union(*(postings[g] for g in grams[a])) if a < b
+                   and 100 * len(grams[a] & grams[b]) >= 80 * len(grams[a] | grams[b])]
+    rests = defaultdict(list)
     for line, at in where.items():
-        first[min(at)] = {line[j:j + 8] for j in range(max(1, len(line) - 7))}
-    postings = defaultdict(set)
-    for at, grams in first.items():
-        for g in grams:
-            postings[g].add(at)
-    linked = [(a, b) for a in first for b in set().union(*(postings[g] for g in first[a])) if a < b
-              and 100 * len(first[a] & first[b]) >= 80 * len(first[a] | first[b])]
-    root = smallest_reachable(first, linked)
+        for i in range(len(line) if 20 <= len(line) <= 40 else 0):
+            rests[i, line[:i], line[i + 1:]].append(min(at))
+    linked += [(at[0], x) for at in rests.values() for x in at[1:]]
+    root = smallest_reachable([min(at) for at in where.values()], linked)
     removed = defaultdict(set)
     for at in where.values():
         for k, i in at:
@@ -130,6 +137,17 @@ def test_repeated_lines_match_all_pairs(docs, rows):
             assert k not in rest
 
 
+def test_lines_with_one_changed_character_are_repeats(spark):
+    rng = random.Random(8)
+    lines = ["".join(rng.choices("abcdefghijklmnoprstuvwé 0123456789", k=n - 2)) + "xy" for n in range(20, 81) for _ in range(3)]
+    changed = []  # made-up typing errors
+    for line in lines:
+        at = rng.randrange(len(line))
+        changed.append(line[:at] + ("7" if line[at] != "7" else "4") + line[at + 1:])
+    table = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(changed))], "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in line_dedup.line_summary(table).collect()} == {1: [], 2: list(range(len(lines)))}
+
+
 def test_cut_repeats_match_counts_of_all_strings(docs, rows):
     data = {k: (t or "").encode() for k, t, *_ in rows}
     seen = Counter(t[i:i + 200] for t in data.values() for i in range(len(t) - 199))
