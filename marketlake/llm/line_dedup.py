@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.clusters import candidate_clusters, links_to_first, verified_links
@@ -75,8 +75,13 @@ def _without_one(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.L
     return _ragged(mix(mix(left + number.astype(np.uint64)) + right).view(np.int64), sizes)
 
 
+def _row() -> Column:
+    """Tells documents apart that share a ``doc_id`` or have none."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, key, bands, rests`` of every line with a visible character; lines count from 0."""
+    """``row, doc_id, line, key, bands, rests`` of every line with a visible character; lines count from 0."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, data, offsets in text_chunks(batch.column(1)):
@@ -92,14 +97,15 @@ def _lines(docs: DataFrame) -> DataFrame:
                     continue
                 keys, first, same = np.unique(RangeHash(LOWER[data])(starts, ends), return_index=True, return_inverse=True)
                 same = pa.array(same)
+                rows = pa.array(rows + row)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(rows + row)).cast(pa.int64()), pa.array(number.astype(np.int32)),
+                    batch.column(2).take(rows), batch.column(0).take(rows).cast(pa.int64()), pa.array(number.astype(np.int32)),
                     pa.array(keys.view(np.int64)).take(same), _line_bands(data, starts[first], ends[first]).take(same),
                     _without_one(data, starts[first], ends[first]).take(same)],
-                    ["doc_id", "line", "key", "bands", "rests"])
+                    ["row", "doc_id", "line", "key", "bands", "rests"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, line int, key long, bands array<int>, rests array<long>")
+    return docs.select("doc_id", "text", _row().alias("row")).mapInArrow(
+        cut, "row long, doc_id long, line int, key long, bands array<int>, rests array<long>")
 
 
 def _line_sets(column: pa.Array) -> list[tuple[list[np.ndarray], None]]:
@@ -117,19 +123,19 @@ def _line_sets(column: pa.Array) -> list[tuple[list[np.ndarray], None]]:
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, n_lines, removed`` of each document with a visible line.
+    """``row, n_lines, removed`` of each document with a visible line; ``row`` is a hash of its id and text.
 
     ``removed`` has the numbers, from 0, of lines that repeat an earlier line of
     the corpus, and ``n_lines`` counts those with a visible character; others
-    are never repeats.  A-Z and a-z are equal.  Rows with the same ``doc_id`` are
-    taken for copies of one document, and rows without one for one document
-    that comes last.
+    are never repeats.  A-Z and a-z are equal.  Rows with the same ``doc_id`` and
+    text are taken for copies of one document.  Documents without a ``doc_id``
+    come last.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "lines")
     _lines(docs).write.parquet(path)
     lines = spark.read.parquet(path)
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "line")
     path = scratch_path(spark, "distinct")
     lines.groupBy("key").agg(F.min(place).alias("place"), F.first("bands").alias("bands"),
                              F.first("rests").alias("rests")).write.parquet(path)
@@ -137,9 +143,9 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     clusters = candidate_clusters(distinct.select(F.col("key").alias("id"), "bands"))
     wanted = (distinct.join(clusters, F.col("key") == F.col("id"))
-              .groupBy(F.col("place.doc_id").alias("doc")).agg(F.collect_list(F.struct("key", "place.line")).alias("wanted")))
-    texts = (docs.select("doc_id", F.split("text", "\n").alias("lines"))
-             .join(wanted.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("doc")))
+              .groupBy("place.row").agg(F.collect_list(F.struct("key", "place.line")).alias("wanted")))
+    texts = (docs.select(_row().alias("row"), F.split("text", "\n").alias("lines"))
+             .join(wanted.hint("shuffle_hash"), "row")
              .select("lines", F.explode("wanted").alias("w"))
              .select(F.col("w.key").alias("id"), F.get("lines", F.col("w.line")).alias("text")).where("text IS NOT NULL"))
     one_apart = links_to_first(distinct.select(F.explode("rests").alias("band"), F.col("key").alias("id")))
@@ -149,8 +155,8 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     first = kept.groupBy("component").agg(F.min("place").alias("first"))
     path = scratch_path(spark, "first")
     kept.join(first, "component").select("key", "first").write.parquet(path)
-    return (lines.select("doc_id", "line", "key").join(spark.read.parquet(path), "key")
-            .groupBy("doc_id").agg(
+    return (lines.select("row", "doc_id", "line", "key").join(spark.read.parquet(path), "key")
+            .groupBy("row").agg(
                 F.count_distinct("line").alias("n_lines"),
                 F.array_sort(F.collect_set(F.when(place != F.col("first"), F.col("line")))).alias("removed")))
 
@@ -158,9 +164,9 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` without repeated lines; documents of which nothing visible is left go."""
     found = repeated_lines(docs, percent).where("size(removed) > 0").select(
-        F.col("doc_id").alias("_doc"), "removed", (F.size("removed") == F.col("n_lines")).alias("_empty"))
+        F.col("row").alias("_row"), "removed", (F.size("removed") == F.col("n_lines")).alias("_empty"))
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("removed", i)), "\n")
-    return (docs.join(found.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+    return (docs.join(found.hint("shuffle_hash"), _row() == F.col("_row"), "left")
             .where("_empty IS NULL OR NOT _empty")
             .select(*(F.when(F.col("removed").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text"
                       else F.col(c) for c in docs.columns)))
@@ -168,8 +174,7 @@ def without_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame
 
 def line_summary(docs: DataFrame) -> DataFrame:
     """``doc_id, n_lines, n_removed, removed`` for every document."""
-    found = repeated_lines(docs).withColumnRenamed("doc_id", "_doc")
-    return docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(
+    return docs.select("doc_id", _row().alias("row")).join(repeated_lines(docs), "row", "left").select(
         "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))

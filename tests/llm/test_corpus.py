@@ -148,6 +148,14 @@ def test_lines_with_one_changed_character_are_repeats(spark):
     assert {r.doc_id: r.removed for r in line_dedup.line_summary(table).collect()} == {1: [], 2: list(range(len(lines)))}
 
 
+def test_lines_of_documents_with_shared_or_missing_ids(spark):
+    texts = [(1, "a line of the first\nanother of it"), (None, "a line of the first\nonly here, zero"), (None, "unique words, one\nanother of it"),
+             (7, "seventh has this\nthe end"), (7, "a line of the first\nclosing remark"), (None, None)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    assert Counter(map(tuple, line_dedup.without_repeated_lines(table).collect())) == Counter([
+        texts[0], (None, "only here, zero"), (None, "unique words, one"), texts[3], (7, "closing remark"), (None, None)])
+
+
 def test_cut_repeats_match_counts_of_all_strings(docs, rows):
     data = {k: (t or "").encode() for k, t, *_ in rows}
     seen = Counter(t[i:i + 200] for t in data.values() for i in range(len(t) - 199))
