@@ -70,31 +70,31 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                 keys = np.array([(s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
                 found = bands(_signatures(sets), BAND_ROWS)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                    batch.column(2), batch.column(0).cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(keys[:, 0]), pa.array(keys[:, 1]),
                     pa.ListArray.from_arrays(np.arange(0, found.size + 1, found.shape[1], dtype=np.int32), found.ravel())],
-                    ["doc_id", "n_shingles", "key", "key2", "bands"])
+                    ["_row", "doc_id", "n_shingles", "key", "key2", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, key long, key2 long, bands array<int>")
+    return docs.select("doc_id", "text", "_row").mapInArrow(
+        sketch, "_row long, doc_id long, n_shingles long, key long, key2 long, bands array<int>")
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
-                          miss: float = MISS_PROBABILITY) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id`` integer, ``text``).
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` for each row, written so that the numbers stay the same."""
+    path = scratch_path(docs.sparkSession, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
-    Two documents are linked if their sets of ``width``-word shingles have a
-    Jaccard similarity of at least ``percent`` / 100.  ``component_id`` is the
-    smallest id that links lead to.  A text with fewer words is one shingle; a
-    null text or one without words is linked with nothing.  A row without an id belongs to the group of its
-    copies and is never kept if there is one with an id.
-    """
+
+def _groups(docs: DataFrame, width: int, percent: int, miss: float) -> DataFrame:
+    """:func:`near_duplicate_groups` of numbered ``docs``, with ``_row``."""
     spark = docs.sparkSession
     path = scratch_path(spark, "sketches")
     _sketches(docs, width).write.parquet(path)
     sketches = spark.read.parquet(path)
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
     distinct = (sketches.where("n_shingles > 0").groupBy("n_shingles", "key", "key2")
-                .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")))
+                .agg(F.min("_row").alias("id"), F.min(place).alias("place"), F.first("bands").alias("bands")))
     path = scratch_path(spark, "distinct")
     distinct.write.parquet(path)
     distinct = spark.read.parquet(path)
@@ -103,16 +103,34 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
         sets = list(_shingle_sets(column, width))
         return [(sets, _signatures(sets).astype(np.uint16))]
 
-    links = verified_links(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), candidate_clusters(distinct),
+    links = verified_links(docs.select(F.col("_row").alias("id"), "text"), candidate_clusters(distinct),
                            prepare, percent, pruning_bounds(percent, miss))
     groups = connected_components(links, "a", "b")
-    return (sketches.drop("bands").join(distinct.drop("bands"), ["n_shingles", "key", "key2"], "left")
-            .join(groups.withColumnRenamed("node", "id"), "id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
+    linked = distinct.drop("bands").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    first = linked.groupBy("component").agg(F.min("place").alias("first"))
+    return (sketches.drop("bands").join(linked.join(first, "component").drop("id", "place", "component"),
+                                        ["n_shingles", "key", "key2"], "left")
+            .select("_row", "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+                    F.coalesce(F.col("_row") == F.col("first._row"), F.lit(True)).alias("kept")))
+
+
+def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
+                          miss: float = MISS_PROBABILITY) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id`` integer, ``text``).
+
+    Two documents are linked if their sets of ``width``-word shingles have a
+    Jaccard similarity of at least ``percent`` / 100.  ``component_id`` is the
+    smallest id that links lead to, null if no document there has one.  Exactly
+    one row of each group is kept: one with the smallest id, or one without an id
+    if there is no other.  A text with fewer words is one shingle; a null text or
+    one without words is linked with nothing.
+    """
+    return _groups(_numbered(docs.select("doc_id", "text")), width, percent, miss).drop("_row")
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each group."""
-    gone = near_duplicate_groups(docs, width, percent).where("NOT kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    docs = _numbered(docs)
+    gone = _groups(docs, width, percent, MISS_PROBABILITY).where("NOT kept").select("_row")
+    return docs.join(gone, "_row", "left_anti").drop("_row")

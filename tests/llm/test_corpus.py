@@ -88,9 +88,12 @@ def test_near_duplicates_match_all_pairs(docs, rows):
 
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     text = " ".join(f"w{k}" for k in range(40))
-    table = spark.createDataFrame([(1, text), (1, text), (None, text), (2, "other words"), (None, None)], "doc_id long, text string")
-    kept = near_duplicates.without_near_duplicates(table).collect()
-    assert sorted(r.doc_id for r in kept if r.doc_id is not None) == [1, 1, 2]
+    no_id = " ".join(f"v{k}" for k in range(40))
+    table = spark.createDataFrame(
+        [(1, text), (1, text), (None, text), (2, "other words"), (2, "the same id"), (None, None),
+         (None, no_id), (None, no_id), (None, no_id + " more")], "doc_id long, text string")
+    kept = Counter((r.doc_id, (r.text or "")[:11]) for r in near_duplicates.without_near_duplicates(table).collect())
+    assert kept == Counter([(1, text[:11]), (2, "other words"), (2, "the same id"), (None, ""), (None, no_id[:11])])
 
 
 def test_pruning_bounds_grow_with_the_accepted_miss():
