@@ -33,6 +33,9 @@ _ENDPOINT = re.compile(r"[a-z][a-z0-9+]{1,12}://[A-Za-z0-9.-]+(?::[0-9]+)?")
 _RANDOM = re.compile(r"[A-Za-z0-9+/_-]{32,}={0,2}")
 _SCOPE_END = re.compile(r"\n[\x20\t\r]*\n")
 
+#: Different characters that are enough for a random string of any length; shorter ones need a third of their length.
+_VARIED = 20
+
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -48,7 +51,7 @@ def certain(text: str) -> list[tuple[int, int, int]]:
 
 def _looks_random(value: str) -> bool:
     return (any(c.isdigit() for c in value) and any(c.islower() for c in value) and any(c.isupper() for c in value)
-            and 3 * len(set(value)) >= len(value))
+            and len(set(value)) >= min(len(value) / 3, _VARIED))
 
 
 def linked(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:

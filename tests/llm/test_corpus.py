@@ -284,6 +284,8 @@ def test_parts_of_credentials_count_only_together():
     assert kinds("username: ana" + " x" * 200 + random_text) == []
     assert kinds("host db://files.example:99 with password = hunter22") == ["endpoint", "assign"]
     assert kinds("token=token:abcdefgh") == []
+    long_text = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=400))  # made up too
+    assert kinds(f"username: ana key {long_text}") == ["identifier", "secret"]
     assert kinds("TOKEN: 'abc.def' AKIA" + "A1" * 8 + " " + "0f" * 12) == ["assign", "access", "hex"]
 
 
