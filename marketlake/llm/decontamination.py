@@ -111,13 +111,13 @@ class FMIndex:
 class PhraseBook:
     """The distinct phrases of some benchmark items, as rows of word numbers."""
 
-    def __init__(self, items: Iterable[tuple[str, str | None]], width: int = WIDTH):
+    def __init__(self, items: Iterable[tuple[str | None, str | None]], width: int = WIDTH):
         self.numbers: dict[bytes, int] = {}
         owners: dict[tuple[int, ...], set[str]] = {}
         for item, text in items:
             words = [self.numbers.setdefault(w, len(self.numbers) + 2) for w in words_of((text or "").encode())]
             for i in range(max(1, len(words) - width + 1) if words else 0):
-                owners.setdefault(tuple(words[i:i + width]), set()).add(item)
+                owners.setdefault(tuple(words[i:i + width]), set()).update([] if item is None else [item])
         self.owners = list(owners.values())
         self.lengths = np.array([len(p) for p in owners], np.int64)
         self.phrases = np.full((len(owners), width), -1, np.int64)
@@ -172,13 +172,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH,
 
     Spans are word positions, end exclusive.  A null text has no words.  The
     benchmark is taken in blocks of about ``block_chars`` characters; each block
-    is one more step of the same pass over the documents.  Columns that already
+    is one more step of the same pass over the documents.  Passages of benchmark
+    rows without an id count, but add nothing to ``items``.  Columns that already
     have one of the added names are replaced.
     """
     names = [f.name for f in _ADDED]
     docs = docs.drop(*names)
     schema = StructType([*docs.schema.fields, *_ADDED])
-    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("item IS NOT NULL")
+    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
     blocks = 1 + (benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
     for block in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)

@@ -189,14 +189,15 @@ def test_merge_of_front_coded_runs_sorts():
 
 
 def test_contamination_matches_search_of_every_phrase(spark, docs, rows):
-    items = [(1, rows[0][1]), (2, " ".join(rows[70][1].split()[5:30])), (3, "ab abab"), (10, "One"), (11, None), (12, "- !"), (None, "x")]
+    items = [(1, rows[0][1]), (2, " ".join(rows[70][1].split()[5:30])), (3, "ab abab"), (10, "One"), (11, None), (12, "- !"), (None, "x"),
+             (None, " ".join(rows[71][1].split()[:15]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     phrases = defaultdict(set)
     for item, text in items:
         w = word.findall((text or "").translate(LOWER))
-        for i in range(max(1, len(w) - 9) if w and item else 0):
-            phrases[tuple(w[i:i + 10])].add(str(item))
+        for i in range(max(1, len(w) - 9) if w else 0):
+            phrases[tuple(w[i:i + 10])].update([] if item is None else [str(item)])
     want = {}
     for k, text, *_ in rows:
         w, hit, found = word.findall((text or "").translate(LOWER)), set(), set()
@@ -283,9 +284,9 @@ def test_parts_of_credentials_count_only_together():
     assert kinds(f"username: ana\n\nkey {random_text}") == []
     assert kinds("username: ana" + " x" * 200 + random_text) == []
     assert kinds("host db://files.example:99 with password = hunter22") == ["endpoint", "assign"]
-    assert kinds("token=token:abcdefgh") == []
     long_text = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=400))  # made up too
     assert kinds(f"username: ana key {long_text}") == ["identifier", "secret"]
+    assert kinds("token=token:abcdefgh") == []
     assert kinds("TOKEN: 'abc.def' AKIA" + "A1" * 8 + " " + "0f" * 12) == ["assign", "access", "hex"]
 
 
