@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.llm import near_duplicates as near_dup
-from marketlake.llm import (credentials, decontamination, line_dedup, packing, quality_model, quality_rules,
-                            substring_dedup, token_counts)
+from marketlake.llm import (credentials, decontamination, language_id, line_dedup, packing, quality_model, quality_rules,
+                            substring_dedup, token_counts, vector_clusters, vector_codes)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -67,3 +67,18 @@ def deduplicate_lines(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group documents whose sets of three-word shingles are at least 85 % similar."""
     return near_dup.near_duplicate_groups(_table(spark, root, "documents"), width=3, percent=85)
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Learn languages from labelled documents and name that of every document."""
+    return language_id.document_languages(_table(spark, root, "documents"))
+
+
+def compress_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Fit codebooks to all embeddings and code every one in eight bytes."""
+    return vector_codes.compressed_vectors(_table(spark, root, "embeddings"))
+
+
+def cluster_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Group all embeddings around eight centroids."""
+    return vector_clusters.clustered_vectors(_table(spark, root, "embeddings"))
