@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import quality
-from marketlake.plans import accounts, analytics, batch_rows, estimates, loading, models, networks, publish, reports
+from marketlake.plans import accounts, analytics, batch_rows, estimates, loading, models, networks, publish, recommend, reports
 from marketlake.schema import SHOP_SPECS
 from marketlake.session import scratch_path
 from marketlake.sources.store import FolderStore
@@ -446,7 +446,9 @@ def buyer_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    return models.product_recommendations(read_shop(spark, root))
+    """Recommendations from all deals, those of the shop and of the collectors' club."""
+    deals = [read_table(spark, root, name).select("buyer_id", "product_id") for name in ("purchases", "club_purchases")]
+    return recommend.recommended_listings(deals[0].unionByName(deals[1]), read_table(spark, root, "products"))
 
 
 def payment_failure_model(spark: SparkSession, root: str) -> DataFrame:

@@ -194,35 +194,6 @@ def buyer_segments(shop: Shop, k: int = 4, seed: int = 7) -> DataFrame:
         (F.col("spend") / F.col("deals")).alias("mean_deal"))
 
 
-def product_recommendations(shop: Shop, k: int = 5) -> DataFrame:
-    """Up to k active listings per buyer that buyers of the same taste bought most.
-
-    Buyers who buy mostly in one category are alike.  ``score`` is the share of
-    them who bought the listing.  A buyer with m own listings needs the first
-    k + m places of that ranking at most, so exactly those are looked up and the
-    own ones dropped: nobody gets fewer than k while the ranking has more.
-    """
-    bought = materialize(
-        shop.purchases.where(F.col("buyer_id").isNotNull())
-        .join(shop.products.select("product_id", "category", (F.col("status") == "active").alias("active")), "product_id")
-        .groupBy("buyer_id", "product_id").agg(F.first("category").alias("category"), F.first("active").alias("active")),
-        "bought-listings")
-    per_category = bought.groupBy("buyer_id", F.coalesce("category", F.lit("")).alias("category")).agg(F.count("*").alias("n"))
-    buyers = materialize(per_category.groupBy("buyer_id").agg(
-        F.max(F.struct("n", "category"))["category"].alias("taste"), F.sum("n").alias("m")), "buyer-tastes")
-    most = buyers.agg(F.max("m")).first()[0] or 0
-    sizes = buyers.groupBy("taste").agg(F.count("*").alias("buyers"))
-    popular = (bought.where("active").join(buyers, "buyer_id").groupBy("taste", "product_id").agg(F.count("*").alias("n")))
-    place = F.row_number().over(Window.partitionBy("taste").orderBy(F.col("n").desc(), "product_id"))
-    ranking = (popular.withColumn("place", place).where(F.col("place") <= most + k).join(sizes, "taste")
-               .select("taste", "place", "product_id", (F.col("n") / F.col("buyers")).alias("score")))
-    wanted = buyers.select("buyer_id", "taste", F.explode(F.sequence(F.lit(1), (F.col("m") + k).cast("int"))).alias("place"))
-    fresh = (wanted.join(materialize(ranking, "popular-listings"), ["taste", "place"])
-             .join(bought.select("buyer_id", "product_id"), ["buyer_id", "product_id"], "left_anti"))
-    rank = F.row_number().over(Window.partitionBy("buyer_id").orderBy("place"))
-    return fresh.withColumn("rank", rank).where(F.col("rank") <= k).select("buyer_id", "product_id", "rank", "score")
-
-
 def payment_failure_model(shop: Shop) -> DataFrame:
     """Score held-out payment attempts by their risk of failing.
 

@@ -161,4 +161,6 @@ ALL_SCHEMAS: dict[str, T.StructType] = {
     **{name: spec.schema for name, spec in SHOP_SPECS.items()},
     "purchase_updates": PURCHASE_UPDATES_SCHEMA,
     "user_signups": USER_SIGNUPS_SCHEMA,
+    "club_purchases": SHOP_SPECS["purchases"].schema,
+    "club_payments": SHOP_SPECS["payments"].schema,
 }

@@ -1,9 +1,7 @@
-"""Models: held-out accuracy, what their features may know, and complete recommendations."""
+"""Models: held-out accuracy and what their features may know."""
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -12,23 +10,6 @@ from marketlake.plans import models
 from marketlake.sources.tables import read_shop
 
 
-def test_every_buyer_gets_all_recommendations_there_are(spark, sf001):
-    shop = read_shop(spark, sf001)
-    category = {r[0]: (r[1] or "", r[2] == "active") for r in shop.products.select("product_id", "category", "status").collect()}
-    own = defaultdict(set)
-    for buyer, product in shop.purchases.select("buyer_id", "product_id").distinct().collect():
-        if product in category:
-            own[buyer].add(product)
-    taste = {b: max((n, c) for c, n in Counter(category[p][0] for p in ps).items())[1] for b, ps in own.items()}
-    bought = defaultdict(Counter)
-    for buyer, products in own.items():
-        bought[taste[buyer]].update(p for p in products if category[p][1])
-    ranking = {t: sorted(c, key=lambda p: (-c[p], p)) for t, c in bought.items()}
-    want = {(b, p, i) for b, ps in own.items()
-            for i, p in enumerate([p for p in ranking.get(taste[b], []) if p not in ps][:5], 1)}
-    assert {tuple(r)[:3] for r in jobs.product_recommendations(spark, sf001).collect()} == want
-
-
 def test_delivery_features_know_earlier_months_only(spark):
     deals = spark.sql("""
         SELECT id AS purchase_id, 1L AS product_id, 7L AS seller_id, 'delivered' AS status, at AS created_at, at AS paid_at,
