@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import quality
-from marketlake.plans import accounts, analytics, batch_rows, estimates, loading, models, networks, publish, recommend, reports
+from marketlake.plans import accounts, analytics, batch_rows, estimates, loading, models, networks, publish, recommend, reports, timelines
 from marketlake.schema import SHOP_SPECS
 from marketlake.session import scratch_path
 from marketlake.sources.store import FolderStore
@@ -342,6 +342,19 @@ def purchase_status_history(spark: SparkSession, root: str) -> DataFrame:
     return analytics.purchase_status_history(read_shop(spark, root))
 
 
+def payment_purchase_status(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.payment_purchase_status(read_shop(spark, root))
+
+
+def match_unassigned_payments(spark: SparkSession, root: str) -> DataFrame:
+    store = FolderStore(spark, scratch_path(spark, "payment-matches"))
+    return timelines.match_unassigned_payments(read_shop(spark, root), store)
+
+
+def listing_survival(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.listing_survival(read_shop(spark, root), as_of=AS_OF_DATE)
+
+
 # Graphs, estimates, samples --------------------------------------------------
 
 def trade_network_components(spark: SparkSession, root: str) -> DataFrame:
