@@ -361,6 +361,14 @@ def trade_network_components(spark: SparkSession, root: str) -> DataFrame:
     return networks.trade_network_components(read_shop(spark, root))
 
 
+def trading_circles(spark: SparkSession, root: str) -> DataFrame:
+    return networks.trading_circles(read_shop(spark, root))
+
+
+def review_rings(spark: SparkSession, root: str) -> DataFrame:
+    return networks.review_rings(read_shop(spark, root))
+
+
 def seller_reputation_rank(spark: SparkSession, root: str) -> DataFrame:
     return networks.seller_reputation_rank(read_shop(spark, root))
 

@@ -1,6 +1,6 @@
-"""Iterative graph algorithms on edge DataFrames.
+"""Graph algorithms on edge DataFrames.
 
-Both algorithms run as a loop of ordinary joins and aggregations.  Every
+They run as ordinary joins and aggregations, most of them in a loop.  Every
 iteration's result is written into the shared checkpoint folder, which
 cuts the lineage (plans do not grow with the iteration count) and makes the
 loop restartable from the last written step if executors are lost.
@@ -13,11 +13,13 @@ loop restartable from the last written step if executors are lost.
   zero rows for dangling nodes.  Iterating that linear system needs no global
   scalar per step, so several steps chain into one job; ``x`` is normalised
   to sum to 1 at the end.
+* :func:`core_numbers`, :func:`core_groups` -- how dense a group each node lies in.
+* :func:`directed_triangles` -- circles of three nodes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.keys import materialize
@@ -100,3 +102,74 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
             break
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("score"))
+
+
+def core_numbers(links: DataFrame, steps_per_check: int = 5) -> DataFrame:
+    """``node, density`` for undirected ``links`` (``a``, ``b``; each once, no loops).
+
+    ``density`` is the largest k for which the node lies in a set of nodes that
+    all have at least k links inside it.  Every node starts with its number of
+    links and then takes the largest k such that k neighbours have at least k.
+    Values only fall, so the loop ends when several steps change nothing.
+    Neighbours are counted per value, so a node with very many of them never
+    meets all of them in one task.
+    """
+    both = materialize(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "both-ways")
+    at_least = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("density")).rowsBetween(Window.unboundedPreceding, 0))
+
+    def step(cores: DataFrame) -> DataFrame:
+        counts = both.join(cores.withColumnRenamed("node", "b"), "b").groupBy("a", "density").agg(F.count("*").alias("n"))
+        return counts.withColumn("n", at_least).groupBy(F.col("a").alias("node")).agg(
+            F.max(F.least("density", "n")).cast("int").alias("density"))
+
+    cores = materialize(both.groupBy(F.col("a").alias("node")).agg(F.count("*").cast("int").alias("density")), "cores")
+    while True:
+        before, lower = cores, cores
+        for _ in range(steps_per_check):
+            lower = step(lower)
+        cores = materialize(lower, "cores")
+        if cores.join(before, ["node", "density"], "left_anti").isEmpty():
+            return cores
+
+
+def core_groups(links: DataFrame, cores: DataFrame) -> DataFrame:
+    """``cores`` with ``size``: how many nodes of at least its density a node reaches over such nodes, itself included.
+
+    A link counts at every density up to that of its less dense end, so it is
+    repeated as often and all densities are searched for components at once.
+    """
+    a, b = (cores.select(F.col("node").alias(c), F.col("density").alias(f"{c}_density")) for c in "ab")
+    levels = F.explode(F.sequence(F.lit(1), F.least("a_density", "b_density")))
+    repeated = links.join(a, "a").join(b, "b").select("a", "b", levels.alias("k")).select(
+        F.struct("k", "a").alias("a"), F.struct("k", F.col("b").alias("a")).alias("b"))
+    groups = connected_components(repeated, "a", "b")
+    sizes = materialize(groups.groupBy("component").agg(F.count("*").alias("size")), "core-sizes")
+    at_own = groups.select(F.col("node.k").alias("density"), F.col("node.a").alias("node"), "component")
+    return cores.join(at_own, ["node", "density"]).join(sizes, "component").select("node", "density", "size")
+
+
+def directed_triangles(links: DataFrame) -> DataFrame:
+    """``a, b, c`` for every circle a -> b -> c -> a of different nodes; ``a`` is the smallest (``links``: ``src``, ``dst``, distinct).
+
+    Each link points from its node with fewer links to the other, whatever its
+    direction.  A node then has few links of its own to follow, also where it has
+    very many altogether, and every triangle is found once, from its first node.
+    """
+    way = F.when(F.col("src") < F.col("dst"), 1).otherwise(2)  # 1: smaller to larger id, 2: back, 3: both
+    pairs = materialize(links.where("src != dst").groupBy(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
+                        .agg(F.sum(way).cast("int").alias("ways")), "pairs")
+    degrees = materialize(pairs.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count("*").alias("n")), "degrees")
+    u, v = (degrees.select(F.col("node").alias(c), F.struct("n", "node").alias(f"{c}_rank")) for c in "uv")
+    swap = F.col("u_rank") > F.col("v_rank")
+    forth, back = (F.col("ways").bitwiseAND(bit) > 0 for bit in (1, 2))
+    steps = materialize(pairs.join(u, "u").join(v, "v").select(
+        F.when(swap, F.col("v")).otherwise(F.col("u")).alias("x"), F.when(swap, F.col("u")).otherwise(F.col("v")).alias("y"),
+        F.when(swap, back).otherwise(forth).alias("xy"), F.when(swap, forth).otherwise(back).alias("yx")), "steps")
+    onward = steps.select(F.col("x").alias("y"), F.col("y").alias("z"), F.col("xy").alias("yz"), F.col("yx").alias("zy"))
+    closing = steps.select("x", F.col("y").alias("z"), F.col("xy").alias("xz"), F.col("yx").alias("zx"))
+    found = steps.join(onward, "y").where("xy AND yz OR zy AND yx").join(closing, ["x", "z"])
+    circles = found.select(F.explode(F.filter(F.array(
+        F.when(F.expr("xy AND yz AND zx"), F.array("x", "y", "z")),
+        F.when(F.expr("xz AND zy AND yx"), F.array("x", "z", "y"))), lambda t: t.isNotNull())).alias("t"))
+    at = F.array_position("t", F.array_min("t")).cast("int") - 1
+    return circles.select(*(F.get("t", (at + k) % 3).alias(c) for k, c in enumerate("abc")))
