@@ -20,6 +20,7 @@ from marketlake.schema import SHOP_SPECS
 from marketlake.session import scratch_path
 from marketlake.sources.store import FolderStore
 from marketlake.sources.tables import read_shop, read_table, table_path
+from marketlake.streaming import deadlines
 from marketlake.streaming import jobs as streams
 
 #: The fixed "today" used by jobs whose result depends on the current date.
@@ -448,6 +449,16 @@ def stream_seller_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_seller_daily_sales(spark, root, store, ckpt)
 
 
+def stream_unpaid_purchases(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_dirs(spark, "stream-unpaid-purchases")
+    return deadlines.stream_unpaid_purchases(spark, root, store, ckpt)
+
+
+def stream_overdue_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_dirs(spark, "stream-overdue-deliveries")
+    return deadlines.stream_overdue_deliveries(spark, root, store, ckpt)
+
+
 # Models --------------------------------------------------------------------
 
 def negative_review_model(spark: SparkSession, root: str) -> DataFrame:

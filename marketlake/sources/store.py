@@ -10,6 +10,11 @@ file systems):
 * ``replace(name, df)`` commits the next version ``<root>/<name>/_v<N>``;
   readers always take the newest committed version, so they see the old
   table or the new one, never a mix.
+* ``fold(name, df)`` does the same for a table of many small appended batches.
+
+A replaced version stays for readers that have begun with it, and goes with the
+next replacement.  Only folders that the same store object has written are ever
+removed, so those of an earlier run remain.
 
 The store is meant for one writer per table at a time.
 """
@@ -40,6 +45,8 @@ class FolderStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
+        self._made: set[str] = set()
+        self._retired: dict[str, list[str]] = {}
 
     # -- paths -----------------------------------------------------------------
     def _p(self, *parts: str):
@@ -82,6 +89,10 @@ class FolderStore:
             raise FileNotFoundError(f"table {name} has no committed data under {self.root}")
         return self.spark.createDataFrame([], schema)
 
+    def read_batch(self, name: str, batch_id: str) -> DataFrame:
+        """The rows of one appended batch."""
+        return self._read([f"{self.root}/{name}/{batch_id}"], None)
+
     def _read(self, paths: list[str], schema):
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*paths)
@@ -96,7 +107,17 @@ class FolderStore:
         parent = target.getParent()
         if not self._fs.exists(parent):
             self._fs.mkdirs(parent)
-        return bool(self._fs.rename(self._Path(staged), target))
+        done = bool(self._fs.rename(self._Path(staged), target))
+        if done:
+            self._made.add(target.toString())
+        return done
+
+    def _retire(self, name: str, folders: list[str]) -> None:
+        """Remove what the last call for ``name`` retired; ``folders`` follow with the next call."""
+        for folder in self._retired.get(name, []):
+            self._fs.delete(self._p(name, folder), True)
+            self._made.discard(self._p(name, folder).toString())
+        self._retired[name] = [f for f in folders if self._p(name, f).toString() in self._made]
 
     def has_batch(self, name: str, batch_id: str) -> bool:
         return self._fs.exists(self._p(name, batch_id))
@@ -122,7 +143,7 @@ class FolderStore:
         if not self._commit(staged, self._p(name, batch_id)):
             raise RuntimeError(f"could not commit batch {batch_id} of {name}")
 
-    def replace(self, name: str, df: DataFrame) -> str:
+    def replace(self, name: str, df: DataFrame, retired: list[str] | None = None) -> str:
         """Commit ``df`` as the newest version of ``name``; returns its path.
 
         The version names the batches appended so far, which it stands for;
@@ -137,4 +158,9 @@ class FolderStore:
         target = self._p(name, f"{VERSION_PREFIX}{number:09d}")
         if not self._commit(staged, target):
             raise RuntimeError(f"could not commit a new version of {name}")
+        self._retire(name, [*versions[-1:], *(retired or [])])
         return target.toString()
+
+    def fold(self, name: str, df: DataFrame) -> str:
+        """:meth:`replace` the table by ``df``, its batches merged; they go too, but for the newest."""
+        return self.replace(name, df, retired=self.segments(name)[:-1])

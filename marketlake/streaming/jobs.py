@@ -6,12 +6,11 @@ micro-batches).  Two kinds of job:
 * **Native streaming operators** where Spark's semantics match the job:
   de-duplication state, stream-static joins, event-time windows with
   watermarks, and a file sink whose checkpoint gives exactly-once output.
-* **``foreachBatch`` with additive state tables** where the result must stay
-  exact for arbitrarily late rows or needs distinct counts (which streaming
-  aggregation does not offer).  Each micro-batch adds its counts to a small
-  totals table and appends the new distinct pairs it found; every write is
-  keyed by the batch id and the totals remember the last batch applied, so a
-  batch replayed after a restart changes nothing twice.
+* **``foreachBatch`` with state tables** where the result must stay exact for
+  arbitrarily late rows or needs distinct counts (which streaming aggregation
+  does not offer).  Each micro-batch adds what it found to the tables of
+  :mod:`marketlake.streaming.state` and rewrites nothing; every write is keyed by
+  the batch id, so a batch replayed after a restart changes nothing twice.
 
 All state lives in a :class:`~marketlake.sources.store.FolderStore` and the
 stream checkpoints under the shared checkpoint folder.
@@ -21,7 +20,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +33,7 @@ from marketlake.plans import loading, reports
 from marketlake.schema import ALL_SCHEMAS, PURCHASE_STATUSES
 from marketlake.sources.store import FolderStore
 from marketlake.sources.tables import Shop, table_path
+from marketlake.streaming.state import AdditiveTotals, MergedTable, batch_name, latest_rows
 
 
 # ---------------------------------------------------------------------------
@@ -63,94 +62,23 @@ def run_to_end(stream: DataFrame, checkpoint: str,
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if handler is not None:
-        query = writer.foreachBatch(handler).start()
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()  # handlers read it several times
+            handler(batch, batch_id)
+            batch.unpersist()
+
+        query = writer.foreachBatch(handle).start()
     else:
         query = writer.format("parquet").option("path", sink_path).start()
     query.awaitTermination()
 
 
-def _batch_name(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
-
-
-def _null_safe_on(keys: list[str], left: DataFrame, right: DataFrame) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-class AdditiveTotals:
-    """Per-key totals kept exact across micro-batches.
-
-    ``measures`` are additive aggregates of a batch (counts, sums).
-    ``distincts`` name columns whose distinct values per key are counted: the
-    (key, value) pairs seen so far are stored, and only pairs new in a batch
-    add to the count.
-    """
-
-    def __init__(self, store: FolderStore, name: str, keys: list[str],
-                 measures: dict[str, Callable[[], Column]], distincts: dict[str, str]):
-        self.store, self.name, self.keys = store, name, keys
-        self.measures, self.distincts = measures, distincts
-
-    def _last_batch(self) -> int:
-        if not self.store.exists(self.name):
-            return -1
-        last = self.store.read(self.name).agg(F.max("_last_batch")).first()[0]
-        return -1 if last is None else last  # no batch had a matching row yet
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._last_batch() >= batch_id:
-            return  # replayed batch, already applied
-        seg = _batch_name(batch_id)
-        deltas = batch.groupBy(*self.keys).agg(*[f().alias(n) for n, f in self.measures.items()])
-        for out, col in self.distincts.items():
-            table = f"{self.name}__{out}"
-            pairs = batch.select(*self.keys, col).where(F.col(col).isNotNull()).distinct()
-            if self.store.exists(table):
-                seen = self.store.read(table, exclude=(seg,))
-                pairs = pairs.join(seen, _null_safe_on([*self.keys, col], pairs, seen), "left_anti")
-            self.store.append_once(table, pairs, seg)
-            new = (self.store._read([f"{self.store.root}/{table}/{seg}"], None)
-                   .groupBy(*self.keys).agg(F.count(F.lit(1)).alias(out)))
-            deltas = (deltas.join(new, _null_safe_on(self.keys, deltas, new), "full")
-                      .select(*[F.coalesce(deltas[k], new[k]).alias(k) for k in self.keys],
-                              *[deltas[c] for c in deltas.columns if c not in self.keys],
-                              new[out]))
-        columns = [*self.measures, *self.distincts]
-        if self.store.exists(self.name):
-            prev = self.store.read(self.name).drop("_last_batch")
-            merged = prev.join(deltas, _null_safe_on(self.keys, prev, deltas), "full").select(
-                *[F.coalesce(prev[k], deltas[k]).alias(k) for k in self.keys],
-                *[(F.coalesce(prev[c], F.lit(0)) + F.coalesce(deltas[c], F.lit(0))).alias(c)
-                  if c not in self._nullable_sums else
-                  F.when(prev[c].isNull(), deltas[c]).when(deltas[c].isNull(), prev[c])
-                  .otherwise(prev[c] + deltas[c]).alias(c) for c in columns])
-        else:
-            merged = deltas.select(*self.keys, *[F.coalesce(F.col(c), F.lit(0)).alias(c)
-                                                 if c not in self._nullable_sums else F.col(c)
-                                                 for c in columns])
-        self.store.replace(self.name, merged.withColumn("_last_batch", F.lit(batch_id)))
-
-    #: measures whose total stays NULL until a non-NULL value is added (money sums)
-    _nullable_sums: frozenset[str] = frozenset()
-
-    def read(self) -> DataFrame:
-        return self.store.read(self.name).drop("_last_batch")
-
-
-def _sums(store, name, keys, measures, distincts, nullable=()):
-    totals = AdditiveTotals(store, name, keys, measures, distincts)
-    totals._nullable_sums = frozenset(nullable)
-    return totals
-
-
 # ---------------------------------------------------------------------------
 # monthly and category sales
 # ---------------------------------------------------------------------------
 
-def _sale_measures() -> dict[str, Callable[[], Column]]:
-    return {"orders": lambda: F.count("purchase_id"),
-            "revenue": lambda: F.sum("amount").cast("decimal(20,2)"),
-            "amount_n": lambda: F.count("amount")}
+def _sale_measures() -> dict[str, Column]:
+    return {"orders": F.count("purchase_id"), "revenue": exact_sum("amount"), "amount_n": F.count("amount")}
 
 
 def stream_monthly_sales(spark: SparkSession, root: str, store: FolderStore,
@@ -159,12 +87,11 @@ def stream_monthly_sales(spark: SparkSession, root: str, store: FolderStore,
     counted = (read_stream(spark, root, "purchases").where(is_counted_sale())
                .select("purchase_id", "created_at", "amount", "buyer_id", "seller_id")
                .dropDuplicates(["purchase_id"]))
-    totals = _sums(store, "monthly_sales_totals", ["month"], _sale_measures(),
-                   {"unique_buyers": "buyer_id", "active_sellers": "seller_id"},
-                   nullable=("revenue",))
+    totals = AdditiveTotals(store, "monthly_sales_totals", ["month"], _sale_measures(),
+                            {"unique_buyers": "buyer_id", "active_sellers": "seller_id"})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        totals.apply(batch.withColumn("month", month_label("created_at")), batch_id)
+        totals.add(batch.withColumn("month", month_label("created_at")), batch_id)
         store.replace("monthly_sales", _monthly_view(totals.read()))
 
     run_to_end(counted, f"{checkpoint}/monthly_sales", handle)
@@ -186,11 +113,11 @@ def stream_category_sales(spark: SparkSession, root: str, store: FolderStore, ch
                .select("purchase_id", "product_id", "amount")
                .dropDuplicates(["purchase_id"])
                .join(products.select("product_id", "category"), "product_id"))
-    totals = _sums(store, "category_sales_totals", ["category"], _sale_measures(),
-                   {"unique_products_sold": "product_id"}, nullable=("revenue",))
+    totals = AdditiveTotals(store, "category_sales_totals", ["category"], _sale_measures(),
+                            {"unique_products_sold": "product_id"})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        totals.apply(batch, batch_id)
+        totals.add(batch, batch_id)
         t = totals.read()
         store.replace("category_sales", t.select(
             "category", F.col("orders").cast("bigint").alias("total_sales"),
@@ -214,14 +141,8 @@ def _batch_winners(updates: DataFrame) -> DataFrame:
     return updates.groupBy("purchase_id").agg(F.max(key).alias("w"))
 
 
-def _merge_winners(store: FolderStore, table: str, new: DataFrame, batch_id: int) -> None:
-    if store.exists(table):
-        last = store.read(table).agg(F.max("_last_batch")).first()[0]
-        if last is not None and last >= batch_id:
-            return
-        new = new.unionByName(store.read(table).drop("_last_batch"))
-    merged = new.groupBy("purchase_id").agg(F.max("w").alias("w"))
-    store.replace(table, merged.withColumn("_last_batch", F.lit(batch_id)))
+def _winners(store: FolderStore, name: str) -> MergedTable:
+    return MergedTable(store, name, lambda rows: rows.groupBy("purchase_id").agg(F.max("w").alias("w")))
 
 
 def _apply_winners(purchases: DataFrame, winners: DataFrame) -> DataFrame:
@@ -237,19 +158,18 @@ def stream_purchase_state(spark: SparkSession, root: str, store: FolderStore, ch
     """Apply the status feed as a stream; an older update never overwrites a newer one."""
     updates = read_stream(spark, root, "purchase_updates").dropDuplicates()
     known = purchases.select("purchase_id").distinct()
+    winners = _winners(store, "purchase_winners")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid_status = F.coalesce(F.col("status").isin(*PURCHASE_STATUSES), F.lit(False))
         valid = batch.where(valid_status).join(known, "purchase_id", "left_semi")
         ignored = batch.where(~valid_status).unionByName(
             batch.join(known, "purchase_id", "left_anti")).distinct()
-        store.append_once("purchase_updates_ignored", ignored, _batch_name(batch_id))
-        _merge_winners(store, "purchase_winners", _batch_winners(valid), batch_id)
+        store.append_once("purchase_updates_ignored", ignored, batch_name(batch_id))
+        winners.add(_batch_winners(valid), batch_id)
 
     run_to_end(updates, f"{checkpoint}/purchase_state", handle)
-    winners = (store.read("purchase_winners").drop("_last_batch")
-               if store.exists("purchase_winners") else None)
-    state = (_apply_winners(purchases, winners) if winners is not None
+    state = (_apply_winners(purchases, winners.read()) if winners.exists()
              else purchases.dropDuplicates(["purchase_id"]))
     store.replace("purchase_state", state)
     return store.read("purchase_state")
@@ -273,19 +193,23 @@ def stream_awaiting_delivery(spark: SparkSession, root: str, store: FolderStore,
           for c in cols], F.lit("update").alias("kind"))
     both = purchases.unionByName(updates).dropDuplicates()
 
+    winners = _winners(store, "backlog_winners")
+    backlog = latest_rows(store, "awaiting_by_seller", ["seller_id"])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seg = _batch_name(batch_id)
-        store.append_once("backlog_purchases",
-                          batch.where(F.col("kind") == "purchase")
-                          .select(*ALL_SCHEMAS["purchases"].names), seg)
-        ups = batch.where((F.col("kind") == "update") & F.col("status").isin(*PURCHASE_STATUSES))
-        _merge_winners(store, "backlog_winners", _batch_winners(ups), batch_id)
-        state = _apply_winners(store.read("backlog_purchases", ALL_SCHEMAS["purchases"]),
-                               store.read("backlog_winners").drop("_last_batch"))
-        store.replace("awaiting_by_seller", _backlog(state))
+        bought = batch.where(F.col("kind") == "purchase").select(*ALL_SCHEMAS["purchases"].names)
+        store.append_once("backlog_purchases", bought, batch_name(batch_id))
+        updates = batch.where((F.col("kind") == "update") & F.col("status").isin(*PURCHASE_STATUSES))
+        winners.add(_batch_winners(updates), batch_id)
+        purchases = store.read("backlog_purchases", ALL_SCHEMAS["purchases"])
+        touched = materialize(purchases.join(batch.select("purchase_id").distinct(), "purchase_id", "left_semi")
+                              .select("seller_id").distinct(), "touched-sellers")
+        state = _apply_winners(purchases.join(touched, "seller_id", "left_semi"), winners.read())
+        # A seller with nothing left to deliver keeps a row without a count, which replaces the earlier one.
+        backlog.add(touched.join(_backlog(state), "seller_id", "left").withColumn("_batch", F.lit(batch_id)), batch_id)
 
     run_to_end(both, f"{checkpoint}/awaiting_delivery", handle)
-    return store.read("awaiting_by_seller")
+    return backlog.read().where("waiting > 0").drop("_batch")
 
 
 def _backlog(state: DataFrame) -> DataFrame:
@@ -325,9 +249,8 @@ def stream_late_updates(spark: SparkSession, root: str, store: FolderStore,
     the largest before it, which holds for rows received at that same time.
     """
     updates = read_stream(spark, root, "purchase_updates").dropDuplicates()
-    totals = _sums(store, "late_updates_totals", ["day"],
-                   {"on_time": lambda: F.count(F.when(~F.col("late"), 1)),
-                    "late": lambda: F.count(F.when(F.col("late"), 1))}, {})
+    totals = AdditiveTotals(store, "late_updates_totals", ["day"], {
+        "on_time": F.count(F.when(~F.col("late"), 1)), "late": F.count(F.when(F.col("late"), 1))})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         clock = store.read("late_updates_clock").first() if store.exists("late_updates_clock") else None
@@ -340,8 +263,8 @@ def stream_late_updates(spark: SparkSession, root: str, store: FolderStore,
             "late", F.coalesce(F.col("changed_at") < F.col("seen_max") - F.expr("INTERVAL 1 DAY"),
                                F.lit(False)))
         store.append_once("late_updates", marked.where("late").drop("late", "seen_max"),
-                          _batch_name(batch_id))
-        totals.apply(marked.withColumn("day", F.to_date("changed_at")), batch_id)
+                          batch_name(batch_id))
+        totals.add(marked.withColumn("day", F.to_date("changed_at")), batch_id)
         store.replace("late_updates_clock", _received_clock(batch, clock))
 
     run_to_end(updates, f"{checkpoint}/late_updates", handle)
@@ -390,25 +313,24 @@ def stream_buyer_sessions(spark: SparkSession, root: str, store: FolderStore,
     """Buyer sessions kept current; a late purchase can extend or merge sessions.
 
     Each batch's purchases are appended, and only the sessions of buyers seen
-    in the batch are recomputed and swapped in.
+    in the batch are computed again; they replace the earlier ones of these buyers.
     """
     rows = (read_stream(spark, root, "purchases")
             .select("purchase_id", "buyer_id", "created_at", "amount")
             .dropDuplicates(["purchase_id"]))
     schema = "purchase_id bigint, buyer_id bigint, created_at timestamp_ntz, amount decimal(10,2)"
 
+    sessions = latest_rows(store, "buyer_sessions", ["buyer_id"])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append_once("session_purchases", batch, _batch_name(batch_id))
+        store.append_once("session_purchases", batch, batch_name(batch_id))
         touched = batch.select("buyer_id").distinct()
         history = store.read("session_purchases", spark.createDataFrame([], schema).schema)
         fresh = buyer_sessions(history.join(touched, "buyer_id", "left_semi"))
-        if store.exists("buyer_sessions"):
-            kept = store.read("buyer_sessions").join(touched, "buyer_id", "left_anti")
-            fresh = kept.unionByName(fresh)
-        store.replace("buyer_sessions", fresh)
+        sessions.add(fresh.withColumn("_batch", F.lit(batch_id)), batch_id)
 
     run_to_end(rows, f"{checkpoint}/buyer_sessions", handle)
-    return store.read("buyer_sessions")
+    return sessions.read().drop("_batch")
 
 
 def stream_negative_review_alerts(spark: SparkSession, root: str, shop: Shop, sink: str,
@@ -436,15 +358,13 @@ def stream_seller_daily_sales(spark: SparkSession, root: str, store: FolderStore
              .select("seller_id", F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("day"),
                      "sales", "revenue"))
 
+    sales = latest_rows(store, "seller_daily_sales", ["seller_id", "day"])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.exists("seller_daily_sales"):
-            kept = store.read("seller_daily_sales").join(
-                batch.select("seller_id", "day"), ["seller_id", "day"], "left_anti")
-            batch = kept.unionByName(batch)
-        store.replace("seller_daily_sales", batch)
+        sales.add(batch.withColumn("_batch", F.lit(batch_id)), batch_id)
 
     run_to_end(daily, f"{checkpoint}/seller_daily_sales", handle, output_mode="update")
-    return store.read("seller_daily_sales")
+    return sales.read().drop("_batch")
 
 
 # DuckDB restatements of the final state after the whole input is consumed ----

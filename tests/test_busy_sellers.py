@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from marketlake import jobs
+from marketlake.plans import reports
+from marketlake.sources.tables import Shop
 
 SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -33,3 +35,14 @@ def test_joins_on_the_seller_are_split(spark, sf001, name):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     splits = [line for line in plan.split("Initial Plan")[0].splitlines() if "SortMergeJoin(skew=true)" in line]
     assert any("seller_id" in line for line in splits)
+
+
+def test_top_sales_look_further_if_the_dearest_are_invalid(spark):
+    """Made-up deals: the 150 dearest have no known product."""
+    deals = spark.range(300).selectExpr(
+        "id AS purchase_id", "IF(id < 150, -1L, 1L) AS product_id", "7L AS seller_id", "8L AS buyer_id",
+        "CAST(1000 - id AS DECIMAL(10,2)) AS amount", "'delivered' AS status", "TIMESTAMP_NTZ '2025-01-01' AS created_at")
+    shop = Shop(users=spark.sql("SELECT id AS user_id, 'n' AS name FROM VALUES (7L), (8L) t(id)"), purchases=deals,
+                products=spark.sql("SELECT 1L AS product_id, 't' AS title, 'art' AS category"))
+    assert [int(r["sold_price"]) for r in reports.top_delivered_sales(shop).collect()] == [850, 849, 848, 847, 846]
+    assert len(reports.top_delivered_sales(shop, k=400).collect()) == 150
