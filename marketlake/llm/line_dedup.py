@@ -3,12 +3,12 @@
 A line is the set of its character shingles.  Equal lines are one from the
 start.  The others meet through bands of min-hashes, wide enough to find nearly
 every similar pair, and are confirmed by the exact Jaccard similarity of their
-sets.  One changed character breaks as many shingles as they are wide, so lines
-of up to ``SHORT`` characters are also compared by narrow shingles.  Long lines
-are not: they share most narrow shingles with any text of their language.  In
-the shortest lines even one character is too much for that; they are linked if
-they are equal but for one character.  Connected components of all links then
-keep one line each: the one that comes first by ``doc_id`` and place.
+sets.  One rule holds for all lengths: unrelated lines share few shingles of
+``WIDTH`` characters however long they are.  Two lines are also one if a single
+character differs and they have at least 20; similarity implies that from about
+40 characters on, and shorter lines that agree in one half are compared without
+each character in turn.  Connected components of all links then keep one line
+each: the one that comes first by ``doc_id`` and place.
 """
 
 from __future__ import annotations
@@ -26,18 +26,14 @@ from marketlake.operators.graph import connected_components
 from marketlake.session import scratch_path
 
 #: Characters in a shingle.
-WIDTH = 8
+WIDTH = 6
 #: Lines at least this similar, in percent, are one.
-PERCENT = 80
-HASHES = 80
+PERCENT = 70
+HASHES = 60
 BAND_ROWS = 5
-#: Lines of at most so many characters are also compared by shingles of ``NARROW`` characters.
-SHORT = 200
-NARROW = 3
-#: Shingles whose min-hashes bring short lines together; unrelated lines share too many of ``NARROW`` characters.
-MEETING = 5
-MEETING_HASHES = 100
-#: Fewest and most characters of lines that are one if a single character differs.
+#: Ways to deal the min-hashes out to bands.  A second way finds nearly as much as as many new hashes.
+DEALS = [np.arange(HASHES), np.random.default_rng(6).permutation(HASHES)]
+#: Characters of lines that are one if a single character differs; longer ones are similar anyway.
 ONE_APART = (20, 40)
 
 
@@ -52,19 +48,14 @@ def _ragged(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
 
 
 def _line_bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    """Bands of each line; short lines have more."""
-    wide = bands(min_hashes(*character_shingles(data, starts, ends, WIDTH), HASHES), BAND_ROWS)
-    short = _lengths(data, starts, ends) <= SHORT
-    more = np.zeros((len(starts), MEETING_HASHES // BAND_ROWS), np.int32)
-    if short.any():
-        more[short] = bands(min_hashes(*character_shingles(data, starts[short], ends[short], MEETING), MEETING_HASHES), BAND_ROWS)
-    sizes = wide.shape[1] + more.shape[1] * short
-    found = np.hstack((wide, more))
-    return _ragged(found[np.arange(found.shape[1]) < sizes[:, None]], sizes)
+    """Bands of each line."""
+    hashes = min_hashes(*character_shingles(data, starts, ends, WIDTH), HASHES)
+    found = np.hstack([bands(hashes[:, deal], BAND_ROWS) for deal in DEALS])
+    return _ragged(found.ravel(), np.full(len(found), found.shape[1]))
 
 
 def _without_one(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    """For every character of a line of ``ONE_APART`` characters, a hash of the place and the rest of the line."""
+    """For lines of ``ONE_APART`` characters: hashes of both halves, then for every character of its place and the rest of the line."""
     sizes = _lengths(data, starts, ends)
     sizes[(sizes < ONE_APART[0]) | (sizes > ONE_APART[1])] = 0
     places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
@@ -72,7 +63,13 @@ def _without_one(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.L
     at = number + np.repeat(np.searchsorted(places, starts), sizes)
     hashed = RangeHash(LOWER[data])
     left, right = hashed(np.repeat(starts, sizes), places[at]), hashed(places[at + 1], np.repeat(ends, sizes))
-    return _ragged(mix(mix(left + number.astype(np.uint64)) + right).view(np.int64), sizes)
+    rests = mix(mix(left + number.astype(np.uint64)) + right)
+    of, short = np.flatnonzero(sizes), sizes[sizes > 0]
+    middle = places[np.searchsorted(places, starts[of]) + short // 2]
+    salt = short.astype(np.uint64) * np.uint64(2)
+    halves = np.stack((mix(hashed(starts[of], middle) + salt), mix(hashed(middle, ends[of]) + salt + np.uint64(1))), 1)
+    found = np.insert(rests, np.repeat(np.cumsum(short) - short, 2), halves.ravel())
+    return _ragged(found.view(np.int64), sizes + 2 * (sizes > 0))
 
 
 def _row() -> Column:
@@ -96,12 +93,15 @@ def _lines(docs: DataFrame) -> DataFrame:
                 if not len(starts):
                     continue
                 keys, first, same = np.unique(RangeHash(LOWER[data])(starts, ends), return_index=True, return_inverse=True)
+                once = np.full(len(same), -1)
+                once[first] = np.arange(len(first))
+                once = pa.array(once, mask=once < 0)  # bands and rests stand by one of several equal lines
                 same = pa.array(same)
                 rows = pa.array(rows + row)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(2).take(rows), batch.column(0).take(rows).cast(pa.int64()), pa.array(number.astype(np.int32)),
-                    pa.array(keys.view(np.int64)).take(same), _line_bands(data, starts[first], ends[first]).take(same),
-                    _without_one(data, starts[first], ends[first]).take(same)],
+                    pa.array(keys.view(np.int64)).take(same), _line_bands(data, starts[first], ends[first]).take(once),
+                    _without_one(data, starts[first], ends[first]).take(once)],
                     ["row", "doc_id", "line", "key", "bands", "rests"])
 
     return docs.select("doc_id", "text", _row().alias("row")).mapInArrow(
@@ -109,17 +109,22 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _line_sets(column: pa.Array) -> list[tuple[list[np.ndarray], None]]:
-    """Wide shingles of each line, and narrow ones of short lines."""
-    wide: list[np.ndarray] = []
-    narrow: list[np.ndarray] = []
+    """The shingles of each line."""
+    sets: list[np.ndarray] = []
     for _, _, data, offsets in text_chunks(column):
-        starts, ends = offsets[:-1], offsets[1:]
-        short = _lengths(data, starts, ends) <= SHORT
-        for sets, width in ((wide, WIDTH), (narrow, NARROW)):
-            values, sizes = character_shingles(data, starts, ends, width)
-            sets += map(np.unique, np.split(values, np.cumsum(sizes)[:-1]))
-        narrow[-len(short):] = [s if own else s[:0] for s, own in zip(narrow[-len(short):], short)]
-    return [(wide, None), (narrow, None)]
+        values, sizes = character_shingles(data, offsets[:-1], offsets[1:], WIDTH)
+        sets += map(np.unique, np.split(values, np.cumsum(sizes)[:-1]))
+    return [(sets, None)]
+
+
+def _one_apart(lines: DataFrame) -> DataFrame:
+    """``a, b``: links between lines (``key``, ``rests``) that differ in one character."""
+    short = lines.where("size(rests) > 0")
+    halves = short.select(F.explode(F.slice("rests", 1, 2)).alias("half"), "key")
+    shared = halves.groupBy("half").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("half")
+    near = halves.join(shared, "half", "left_semi").select("key").distinct()
+    rests = short.join(near, "key", "left_semi").select(F.explode(F.slice("rests", F.lit(3), F.size("rests"))).alias("band"), F.col("key").alias("id"))
+    return links_to_first(rests)
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -137,19 +142,18 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     lines = spark.read.parquet(path)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "line")
     path = scratch_path(spark, "distinct")
-    lines.groupBy("key").agg(F.min(place).alias("place"), F.first("bands").alias("bands"),
-                             F.first("rests").alias("rests")).write.parquet(path)
+    lines.groupBy("key").agg(F.min(place).alias("place")).write.parquet(path)
     distinct = spark.read.parquet(path)
 
-    clusters = candidate_clusters(distinct.select(F.col("key").alias("id"), "bands"))
+    clusters = candidate_clusters(lines.where("bands IS NOT NULL").select(F.col("key").alias("id"), "bands"))
     wanted = (distinct.join(clusters, F.col("key") == F.col("id"))
               .groupBy("place.row").agg(F.collect_list(F.struct("key", "place.line")).alias("wanted")))
     texts = (docs.select(_row().alias("row"), F.split("text", "\n").alias("lines"))
              .join(wanted.hint("shuffle_hash"), "row")
              .select("lines", F.explode("wanted").alias("w"))
              .select(F.col("w.key").alias("id"), F.get("lines", F.col("w.line")).alias("text")).where("text IS NOT NULL"))
-    one_apart = links_to_first(distinct.select(F.explode("rests").alias("band"), F.col("key").alias("id")))
-    groups = connected_components(verified_links(texts, clusters, _line_sets, percent).unionByName(one_apart), "a", "b")
+    links = verified_links(texts, clusters, _line_sets, percent).unionByName(_one_apart(lines))
+    groups = connected_components(links, "a", "b")
     kept = distinct.join(groups, F.col("key") == F.col("node"), "left").select(
         "key", "place", F.coalesce("component", "key").alias("component"))
     first = kept.groupBy("component").agg(F.min("place").alias("first"))

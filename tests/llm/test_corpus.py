@@ -107,16 +107,13 @@ def test_repeated_lines_match_all_pairs(docs, rows):
         for i, line in enumerate((text or "").split("\n")):
             if SPACE_WORD.search(line):
                 where[line.translate(LOWER)].append((k, i))
-    linked = []
-    for width, longest in ((8, 1 << 40), (3, 200)):
-        grams = {min(at): {line[j:j + width] for j in range(max(1, len(line) - width + 1))}
-                 for line, at in where.items() if len(line) <= longest}
-        postings = defaultdict(set)
-        for at, found in grams.items():
-            for g in found:
-                postings[g].add(at)
-        linked += [(a, b) for a in grams for b in set().union(*(postings[g] for g in grams[a])) if a < b
-                   and 100 * len(grams[a] & grams[b]) >= 80 * len(grams[a] | grams[b])]
+    grams = {min(at): {line[j:j + 6] for j in range(max(1, len(line) - 5))} for line, at in where.items()}
+    postings = defaultdict(set)
+    for at, found in grams.items():
+        for g in found:
+            postings[g].add(at)
+    linked = [(a, b) for a in grams for b in set().union(*(postings[g] for g in grams[a])) if a < b
+              and 100 * len(grams[a] & grams[b]) >= 70 * len(grams[a] | grams[b])]
     rests = defaultdict(list)
     for line, at in where.items():
         for i in range(len(line) if 20 <= len(line) <= 40 else 0):
@@ -151,6 +148,22 @@ def test_lines_with_one_changed_character_are_repeats(spark):
     assert {r.doc_id: r.removed for r in line_dedup.line_summary(table).collect()} == {1: [], 2: list(range(len(lines)))}
 
 
+def test_lines_with_changed_words_are_repeats(spark):
+    """Made-up lines of 77 to 400 characters with one changed word, those from 155 on with two."""
+    rng = random.Random(9)
+
+    def words(n):
+        return ["".join(rng.choices("abcdefghijklmnoprstuvw", k=5)) for _ in range(n)]
+
+    lines = [words(n) for n in range(13, 67)]
+    changed = [list(line) for line in lines]
+    for line in changed:
+        for k in rng.sample(range(1, len(line) - 1), 2 if len(line) > 25 else 1):
+            line[k] = words(1)[0]
+    table = spark.createDataFrame([(k, "\n".join(map(" ".join, x))) for k, x in enumerate((lines, changed))], "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in line_dedup.line_summary(table).collect()} == {0: [], 1: list(range(len(lines)))}
+
+
 def test_lines_of_documents_with_shared_or_missing_ids(spark):
     texts = [(1, "a line of the first\nanother of it"), (None, "a line of the first\nonly here, zero"), (None, "unique words, one\nanother of it"),
              (7, "seventh has this\nthe end"), (7, "a line of the first\nclosing remark"), (None, None)]
