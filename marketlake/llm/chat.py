@@ -1,9 +1,9 @@
 """Chat formatting: conversations as training windows with a loss mask.
 
-Each turn is written as ``<turn ROLE>``, its text and ``</turn>``.  A running
-sum of turn sizes cuts a conversation into spans of whole turns.  Every span
-becomes one window: the system turn, the last turns of the span before it as
-context, then its own turns.  The loss mask covers the texts of assistant turns
+Each turn is written as ``<turn ROLE>``, its text and ``</turn>``.  Running sums
+of turn sizes cut a conversation into spans of whole turns.  Every span becomes
+one window: the system turn, the last turns of the span before it as context as
+far as the budget has room for both, then its own turns.  The loss mask covers the texts of assistant turns
 where they are new, so each is learnt once however often it is repeated.
 Only column expressions are used.  Every ``<`` inside a text is escaped, which
 keeps control strings in texts from being read as marks.
@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: New tokens in a window, about; a window ends with the turn that reaches it.
-SPAN_TOKENS = 1024
-#: Turns of the span before that are repeated in a window.
+#: Tokens in a window, at most; only a single turn that is longer exceeds it.
+WINDOW_TOKENS = 1024
+#: Turns of the span before that are repeated in a window, at most.
 HISTORY_TURNS = 2
 TURN_END = "</turn>\n"
 
@@ -40,7 +40,7 @@ def _unescape_role(role: Column) -> Column:
     return unescape(F.replace(role, F.lit("\\g"), F.lit(">")))
 
 
-def chat_windows(turns: DataFrame, span_tokens: int = SPAN_TOKENS, history_turns: int = HISTORY_TURNS) -> DataFrame:
+def chat_windows(turns: DataFrame, window_tokens: int = WINDOW_TOKENS, history_turns: int = HISTORY_TURNS) -> DataFrame:
     """``conv_id, window, n_repeated, text, loss`` from rows of ``conv_id, turn, role, text``.
 
     ``loss`` lists start and end (code points of ``text``, end exclusive) of what
@@ -48,23 +48,35 @@ def chat_windows(turns: DataFrame, span_tokens: int = SPAN_TOKENS, history_turns
     windows.  Turns with equal numbers are ordered by role and text, and repeated
     rows are repeated turns.  Null roles and texts are empty; rows without a
     ``conv_id`` form one conversation.  A turn's tokens are taken as a quarter of
-    its characters plus four for its marks.
+    its UTF-8 bytes plus four for its marks.  A system turn over half the budget
+    is not repeated.
     """
     order = ["turn", "role", "text"]
     conversation = Window.partitionBy("conv_id").orderBy(*order)
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    total = F.sum(F.floor(F.length("text") / 4) + 4).over(conversation.rowsBetween(Window.unboundedPreceding, 0))
-    rows = (rows.withColumn("at", F.row_number().over(conversation))
-            .withColumn("window", F.floor((total - 1) / span_tokens)))
+    so_far = conversation.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("size", F.floor(F.octet_length("text") / 4) + 4)
+    rows = rows.withColumns({
+        "at": F.row_number().over(conversation), "start": F.sum("size").over(so_far) - F.col("size"),
+        "system": F.first(F.when(F.col("role") == "system", F.struct(F.lit(1).alias("at"), "role", "text", "size"))).over(so_far)})
+    system = F.coalesce("system.size", F.lit(0))
+    # New turns fill cells of what the system turn leaves.  A turn across the edge of two cells has a window of its own.
+    room = window_tokens - F.when(2 * system <= window_tokens, system).otherwise(0)
+    first, last = F.floor(F.col("start") / room), F.floor((F.col("start") + F.col("size") - 1) / room)
+    rows = rows.withColumn("window", 2 * first + (first < last).cast("int"))
     everything = Window.partitionBy("conv_id").orderBy("at")
-    later = [F.lead("window", k).over(everything) for k in range(1, history_turns + 1)]
-    rows = rows.withColumn("next_window", F.coalesce(*(F.when(x > F.col("window"), x) for x in later), F.lit(None))
-                           if later else F.lit(None).cast("long"))
-    first = F.first(F.when((F.col("at") == 1) & (F.col("role") == "system"), F.struct("at", "role", "text"))).over(
-        everything.rowsBetween(Window.unboundedPreceding, 0))
+    left = window_tokens - F.sum("size").over(Window.partitionBy("conv_id", "window"))
+    rows = rows.withColumn("left", left).withColumn("with_system", (2 * system <= window_tokens) & (system <= F.col("left")))
+    rows = rows.withColumn("left", F.col("left") - F.when(F.col("with_system"), system).otherwise(0))
+    later = [F.when(F.lead("window", k).over(everything) > F.col("window"), F.struct(
+        F.lead("window", k).over(everything).alias("window"),
+        (F.lead("start", k).over(everything) - F.col("start") <= F.lead("left", k).over(everything)).alias("fits")))
+        for k in range(1, history_turns + 1)]
+    rows = rows.withColumn("later", F.coalesce(*later) if later else F.lit(None).cast("struct<window: bigint, fits: boolean>"))
+    rows = rows.withColumn("next_window", F.when(F.col("later.fits"), F.col("later.window")))
     opens = F.col("window") != F.coalesce(F.lag("window").over(everything), F.lit(-1))
-    rows = rows.withColumn("system", F.when(opens, first))
+    rows = rows.withColumn("system", F.when(opens & F.col("with_system"), F.col("system")))
     copies = F.filter(F.array(
         F.struct(F.col("window"), F.lit(1).alias("new"), "at", "role", "text"),
         F.when(F.col("next_window").isNotNull(), F.struct(

@@ -47,12 +47,16 @@ def links_to_first(items: DataFrame) -> DataFrame:
             .mapInArrow(_to_first, "a long, b long"))
 
 
-def candidate_clusters(items: DataFrame) -> DataFrame:
-    """``id, cluster`` of the ``items`` (``id`` long, ``bands`` array of int) that share a band with another."""
+def candidate_clusters(items: DataFrame, likely: Callable[[DataFrame], DataFrame] = lambda links: links) -> DataFrame:
+    """``id, cluster`` of the ``items`` (``id`` long, ``bands`` array of int) that share a band with another.
+
+    ``likely`` may drop links (``a``, ``b``) between items that cannot be similar
+    before these hold unrelated clusters together.
+    """
     links = links_to_first(
         items.where("id IS NOT NULL").select(F.posexplode("bands").alias("place", "hash"), "id")
         .select((F.shiftleft(F.col("place").cast("long"), 32) + F.col("hash")).alias("band"), "id"))
-    return connected_components(links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    return connected_components(likely(links), "a", "b").select(F.col("node").alias("id"), F.col("component").alias("cluster"))
 
 
 def _compare(ids: np.ndarray, own: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray | None,

@@ -12,6 +12,7 @@ intervals, so the work stays linear in their number.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,6 +32,10 @@ _IDENTIFIER = re.compile(r"""(?:user(?:name)?|login|client_?id|account(?:_?id)?)
                          re.ASCII | re.IGNORECASE)
 _ENDPOINT = re.compile(r"[a-z][a-z0-9+]{1,12}://[A-Za-z0-9.-]+(?::[0-9]+)?")
 _RANDOM = re.compile(r"[A-Za-z0-9+/_-]{32,}={0,2}")
+#: A whole web address; what looks random in it is taken for its path.
+_ADDRESS = re.compile(r"[a-z][a-z0-9+]{1,12}://[^\s\"'<>]+")
+#: What separates the words of a path or title.
+_SEPARATOR = re.compile(r"[/_-]")
 _SCOPE_END = re.compile(r"\n[\x20\t\r]*\n")
 
 #: Different characters that are enough for a random string of any length; shorter ones need a third of their length.
@@ -50,13 +55,18 @@ def certain(text: str) -> list[tuple[int, int, int]]:
 
 
 def _looks_random(value: str) -> bool:
-    return (any(c.isdigit() for c in value) and any(c.islower() for c in value) and any(c.isupper() for c in value)
+    """Whether the longest piece between separators is long and mixes digits and letters of both cases without many repeats."""
+    value = max(_SEPARATOR.split(value), key=len)
+    return (len(value) >= 16 and any(c.isdigit() for c in value) and any(c.islower() for c in value) and any(c.isupper() for c in value)
             and len(set(value)) >= min(len(value) / 3, _VARIED))
 
 
 def linked(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Weak parts that lie near a complementary part (weak or certain) in the same scope."""
     weak = [(m.start(), 4, m.end()) for m in _RANDOM.finditer(text) if _looks_random(m[0])]
+    if weak and "://" in text:
+        addresses = [m.span() for m in _ADDRESS.finditer(text)]
+        weak = [x for x in weak if (at := bisect(addresses, (x[0] + 1,))) == 0 or addresses[at - 1][1] <= x[0]]
     if ":" in text or "=" in text:
         weak += [(m.start(), 3, m.end()) for m in _IDENTIFIER.finditer(text)]
         weak += [(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(text)]

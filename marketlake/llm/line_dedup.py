@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.clusters import candidate_clusters, links_to_first, verified_links
+from marketlake.llm.columns import keep_columns
 from marketlake.llm.text import WHITE_SPACE, LOWER, RangeHash, bands, character_shingles, min_hashes, mix, runs, text_chunks
 from marketlake.operators.graph import connected_components
 from marketlake.session import scratch_path
@@ -33,6 +34,9 @@ HASHES = 60
 BAND_ROWS = 5
 #: Ways to deal the min-hashes out to bands.  A second way finds nearly as much as as many new hashes.
 DEALS = [np.arange(HASHES), np.random.default_rng(6).permutation(HASHES)]
+#: Bits, of one for each min-hash, in which lines that share a band must agree to be compared.  Unrelated ones agree
+#: in about half of them; with a similarity of ``PERCENT`` it is 51, and one pair in a thousand falls below.
+AGREEING = 42
 #: Characters of lines that are one if a single character differs; longer ones are similar anyway.
 ONE_APART = (20, 40)
 
@@ -47,11 +51,12 @@ def _ragged(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(values))
 
 
-def _line_bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    """Bands of each line."""
+def _line_bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.ListArray, pa.Array]:
+    """Bands of each line, and one bit of every min-hash."""
     hashes = min_hashes(*character_shingles(data, starts, ends, WIDTH), HASHES)
     found = np.hstack([bands(hashes[:, deal], BAND_ROWS) for deal in DEALS])
-    return _ragged(found.ravel(), np.full(len(found), found.shape[1]))
+    bits = ((hashes & np.uint64(1)) << np.arange(HASHES, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+    return _ragged(found.ravel(), np.full(len(found), found.shape[1])), pa.array(bits.view(np.int64))
 
 
 def _without_one(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
@@ -78,7 +83,7 @@ def _row() -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, line, key, bands, rests`` of every line with a visible character; lines count from 0."""
+    """``row, doc_id, line, key, bands, bits, rests`` of every line with a visible character; lines count from 0."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, data, offsets in text_chunks(batch.column(1)):
@@ -98,14 +103,15 @@ def _lines(docs: DataFrame) -> DataFrame:
                 once = pa.array(once, mask=once < 0)  # bands and rests stand by one of several equal lines
                 same = pa.array(same)
                 rows = pa.array(rows + row)
+                found, bits = _line_bands(data, starts[first], ends[first])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(2).take(rows), batch.column(0).take(rows).cast(pa.int64()), pa.array(number.astype(np.int32)),
-                    pa.array(keys.view(np.int64)).take(same), _line_bands(data, starts[first], ends[first]).take(once),
+                    pa.array(keys.view(np.int64)).take(same), found.take(once), bits.take(once),
                     _without_one(data, starts[first], ends[first]).take(once)],
-                    ["row", "doc_id", "line", "key", "bands", "rests"])
+                    ["row", "doc_id", "line", "key", "bands", "bits", "rests"])
 
     return docs.select("doc_id", "text", _row().alias("row")).mapInArrow(
-        cut, "row long, doc_id long, line int, key long, bands array<int>, rests array<long>")
+        cut, "row long, doc_id long, line int, key long, bands array<int>, bits long, rests array<long>")
 
 
 def _line_sets(column: pa.Array) -> list[tuple[list[np.ndarray], None]]:
@@ -117,6 +123,13 @@ def _line_sets(column: pa.Array) -> list[tuple[list[np.ndarray], None]]:
     return [(sets, None)]
 
 
+def _likely(links: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``links`` whose lines agree in enough bits."""
+    a, b = (distinct.select(F.col("key").alias(c), F.col("bits").alias(f"{c}_bits")) for c in "ab")
+    differing = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits")))
+    return links.distinct().join(a, "a").join(b, "b").where(differing <= HASHES - AGREEING).select("a", "b")
+
+
 def _one_apart(lines: DataFrame) -> DataFrame:
     """``a, b``: links between lines (``key``, ``rests``) that differ in one character."""
     short = lines.where("size(rests) > 0")
@@ -142,10 +155,11 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     lines = spark.read.parquet(path)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "line")
     path = scratch_path(spark, "distinct")
-    lines.groupBy("key").agg(F.min(place).alias("place")).write.parquet(path)
+    lines.groupBy("key").agg(F.min(place).alias("place"), F.max("bits").alias("bits")).write.parquet(path)
     distinct = spark.read.parquet(path)
 
-    clusters = candidate_clusters(lines.where("bands IS NOT NULL").select(F.col("key").alias("id"), "bands"))
+    clusters = candidate_clusters(lines.where("bands IS NOT NULL").select(F.col("key").alias("id"), "bands"),
+                                  lambda links: _likely(links, distinct))
     wanted = (distinct.join(clusters, F.col("key") == F.col("id"))
               .groupBy("place.row").agg(F.collect_list(F.struct("key", "place.line")).alias("wanted")))
     texts = (docs.select(_row().alias("row"), F.split("text", "\n").alias("lines"))
@@ -166,14 +180,19 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``docs`` without repeated lines; documents of which nothing visible is left go."""
-    found = repeated_lines(docs, percent).where("size(removed) > 0").select(
-        F.col("row").alias("_row"), "removed", (F.size("removed") == F.col("n_lines")).alias("_empty"))
+    """``docs`` without repeated lines; documents of which nothing visible is left go.
+
+    Null texts, and texts that had nothing visible before, stay as they are.
+    """
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("removed", i)), "\n")
-    return (docs.join(found.hint("shuffle_hash"), _row() == F.col("_row"), "left")
-            .where("_empty IS NULL OR NOT _empty")
-            .select(*(F.when(F.col("removed").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text"
-                      else F.col(c) for c in docs.columns)))
+
+    def cut(docs: DataFrame) -> DataFrame:
+        found = repeated_lines(docs, percent).where("size(removed) > 0").select(
+            F.col("row").alias("_row"), "removed", (F.size("removed") == F.col("n_lines")).alias("_empty"))
+        return (docs.join(found.hint("shuffle_hash"), _row() == F.col("_row"), "left").where("_empty IS NULL OR NOT _empty")
+                .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(rest)).select(*docs.columns))
+
+    return keep_columns(docs, cut)
 
 
 def line_summary(docs: DataFrame) -> DataFrame:

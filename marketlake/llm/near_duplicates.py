@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.clusters import candidate_clusters, verified_links
+from marketlake.llm.columns import keep_columns
 from marketlake.llm.text import bands, min_hashes, mix, text_chunks, word_hashes, word_shingles
 from marketlake.operators.graph import connected_components
 from marketlake.session import scratch_path
@@ -130,7 +131,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each group."""
-    docs = _numbered(docs)
-    gone = _groups(docs, width, percent, MISS_PROBABILITY).where("NOT kept").select("_row")
-    return docs.join(gone, "_row", "left_anti").drop("_row")
+    """``docs`` with one document, that of the smallest id, of each group; null texts and those without words stay."""
+    def distinct(docs: DataFrame) -> DataFrame:
+        docs = _numbered(docs)
+        gone = _groups(docs, width, percent, MISS_PROBABILITY).where("NOT kept").select("_row")
+        return docs.join(gone, "_row", "left_anti").drop("_row")
+
+    return keep_columns(docs, distinct)

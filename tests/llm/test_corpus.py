@@ -300,9 +300,42 @@ def test_parts_of_credentials_count_only_together():
     long_text = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=400))  # made up too
     assert kinds(f"username: ana key {long_text}") == ["identifier", "secret"]
     assert kinds("token=token:abcdefgh") == []
+    for path in ("News/2020/03/Some-Long-Article-Title-About-Gardens", f"files/{random_text}"):
+        assert kinds(f"read https://example.org/{path} today") == []
+    assert kinds(f"https://example.org/login then {random_text}") == ["endpoint", "secret"]
     assert kinds("TOKEN: 'abc.def' AKIA" + "A1" * 8 + " " + "0f" * 12) == ["assign", "access", "hex"]
 
 
+def test_secret_digest_equals_a_direct_search(spark):
+    """Made-up texts of pieces that base patterns match or just miss."""
+    rng = random.Random(3)
+    pieces = ["password", "Token", "api_key", "APIKEY", "secret", ":", "=", " ", "'", '"', "\n", "é", "hunter2", "abc.def/+=", "AKIA", "A1B2C3D4E5F6G7H8",
+              "0123456789abcdef", "deadbeef", "x", "https://a.example/"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 60))) for _ in range(400)] + [None, ""]
+    patterns = [("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+                ("access", r"AKIA[A-Z0-9]+", 0, 20), ("hex", r"[0-9a-f]+", 0, 24)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    total = 0
+    for r in credentials.secret_digest(table).collect():
+        found = [[(m.start(), k, m.end()) for m in re.finditer(p, texts[r.doc_id] or "", re.ASCII) if len(m[group]) >= least]
+                 for k, (_, p, group, least) in enumerate(patterns)]
+        spans = [f"{patterns[k][0]}:{a}:{b}" for a, k, b in sorted(sum(found, []))]
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(map(len, found)) and r.base_sha256 == sha(",".join(spans))
+        assert set(spans) <= set(r.spans.split(",")) | {""}
+        total += len(spans)
+    assert total > 200
+
+
+def test_steps_keep_columns_of_any_name(spark):
+    names = ["removed", "_row", "_empty", "items", "spans", "n_words", "row"]
+    texts = ["one line that is here\nand another", "one line that is here\nthe rest of it", None, "a b c d e f", "a b c d e f"]
+    table = spark.createDataFrame([(k, t, *range(k, k + 7)) for k, t in enumerate(texts)], ", ".join(["doc_id long", "text string", *(f"{n} int" for n in names)]))
+    for step, left in ((line_dedup.without_repeated_lines, {0, 1, 2, 3}), (near_duplicates.without_near_duplicates, {0, 1, 2, 3})):
+        found = step(table)
+        assert found.columns == table.columns
+        assert {r[0]: tuple(r)[2:] for r in found.collect()} == {k: tuple(range(k, k + 7)) for k in left}
+
+
 def test_token_counts_match_a_table_per_word(docs, rows):
     scores = {"▁": -3.0, "a": -2.0, "b": -2.0, "ab": -2.5, "▁ab": -3.0, "ba": -2.2, "c": -4.0, "de": -1.0, "é": -5.0}
     trie = token_counts.PieceTrie(scores)
@@ -336,7 +369,25 @@ def test_chat_windows_read_back(spark):
         assert (got[c].n_turns, got[c].turns_sha256) == (len(found), sha("".join(f"{r}\n{t}\n" for _, r, t in found)))
         assert (got[c].loss_chars, got[c].loss_sha256) == (len(learnt), sha(learnt))
     windows = chat.chat_windows(table).where("conv_id = 1").collect()
-    assert len(windows) > 1 and all(w.text.startswith("<turn system>") for w in windows if w.window > 0)
+    assert len(windows) > 1 and any(w.text.startswith("<turn system>") for w in windows if w.window > 0)
+
+
+def test_chat_windows_keep_their_budget(spark):
+    """Made-up conversations with short and long system turns; a window over budget has a single new turn and nothing else."""
+    rng = random.Random(6)
+    turns = [(c, k, "system" if k == 0 and c % 4 else ("user", "assistant")[k % 2], "wé" * rng.choice([3, 40, 300, 900, 2000 if k or c % 4 > 1 else 9]))
+             for c in range(12) for k in range(25)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    system = {c: len(t.encode()) // 4 + 4 for c, k, role, t in turns if role == "system"}
+    repeated = 0
+    for w in chat.chat_windows(table).collect():
+        texts = re.findall(r"<turn (\w+)>\n(.*?)</turn>\n", w.text)
+        tokens = sum(len(t.encode()) // 4 + 4 for _, t in texts)
+        assert tokens <= 1024 or len(texts) == 1
+        repeated += w.n_repeated
+        if system.get(w.conv_id, 1024) <= 512 and texts[0][0] != "system":
+            assert len(texts) == 1 and tokens + system[w.conv_id] > 1024
+    assert repeated > 50
 
 
 def test_quality_model_on_held_out_rows(spark):
