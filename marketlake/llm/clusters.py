@@ -17,9 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.graph import connected_components
+from marketlake.session import scratch_path
 
 #: Texts of a large cluster in one block.
 BLOCK = 400
+#: Texts of a band that all others of it are compared with by their bits; the rest are linked without.
+LEADERS = 64
+#: Places of texts in bands that a task sorts at once.
+PLACES = 2_000_000
 
 #: For every way to compare texts: distinct sorted shingles of each text, and a signature row for each or None.
 #: A text without shingles takes no part in that way.
@@ -47,16 +52,101 @@ def links_to_first(items: DataFrame) -> DataFrame:
             .mapInArrow(_to_first, "a long, b long"))
 
 
-def candidate_clusters(items: DataFrame, likely: Callable[[DataFrame], DataFrame] = lambda links: links) -> DataFrame:
-    """``id, cluster`` of the ``items`` (``id`` long, ``bands`` array of int) that share a band with another.
+def _dealt(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
+    """``task, places``: for every task, the band, id and bits of each item (id, bands, bits) in its bands, as bytes.
 
-    ``likely`` may drop links (``a``, ``b``) between items that cannot be similar
-    before these hold unrelated clusters together.
+    Most bands hold one item, so places are many and small; together they travel faster than one by one.
     """
-    links = links_to_first(
+    def deal(held: list[np.ndarray]) -> pa.RecordBatch:
+        places = np.concatenate(held)
+        task = places[:, 0] % tasks
+        order = np.argsort(task, kind="stable")
+        task, places = task[order], places[order]
+        opens = np.flatnonzero(np.concatenate(([True], task[1:] != task[:-1])))
+        return pa.RecordBatch.from_arrays([
+            pa.array(task[opens].astype(np.int32)), pa.array([part.tobytes() for part in np.split(places, opens[1:])], pa.binary())],
+            ["task", "places"])
+
+    held: list[np.ndarray] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ids, bits = np.asarray(batch.column(0)), np.asarray(batch.column(2))
+        hashes = np.asarray(batch.column(1).flatten()).reshape(len(ids), -1)
+        band = (np.arange(hashes.shape[1]) << 32) + hashes.view(np.uint32)
+        held.append(np.stack((band.ravel(), np.repeat(ids, hashes.shape[1]), np.repeat(bits, hashes.shape[1])), axis=1))
+        if sum(map(len, held)) >= PLACES:
+            yield deal(held)
+            held = []
+    if held:
+        yield deal(held)
+
+
+def _likely_links(batches: Iterator[pa.RecordBatch], differing: int) -> Iterator[pa.RecordBatch]:
+    """``a, b``: links between items of one band that differ in few bits, from the places of a task.
+
+    Nothing is lost in a band of very many items: those after the first
+    ``LEADERS`` are all linked with each other.  Only these few stay in memory.
+    """
+    def link(places: np.ndarray, known: int) -> tuple[np.ndarray, list[pa.RecordBatch]]:
+        """Links of all but the first ``known`` places, and the places that later ones are compared with."""
+        order = np.argsort(places[:, 0], kind="stable")
+        band, ids, bits, label = places[order].T  # a label names an item that this one is connected with
+        opens = np.flatnonzero(np.concatenate(([True], band[1:] != band[:-1])))
+        start = np.repeat(opens, np.diff(np.append(opens, len(band))))
+        rank = np.arange(len(band)) - start
+        rows, found = np.flatnonzero(order >= known), []
+        for k in range(LEADERS + 1):
+            rows = rows[rank[rows] > k]
+            if not len(rows):
+                break
+            leader = start[rows] + k
+            near = label[rows] != label[leader]
+            if k < LEADERS:
+                near &= np.bitwise_count((bits[rows] ^ bits[leader]).view(np.uint64)) <= differing
+            a, b = leader[near], rows[near]
+            label[b] = label[a]
+            found.append(pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"]))
+        return np.stack((band, ids, bits, label), axis=1)[rank <= LEADERS], found
+
+    held, new = np.zeros((0, 4), np.int64), []
+    for batch in batches:
+        for part in batch.column(1):
+            places = np.frombuffer(part.as_buffer(), np.int64).reshape(-1, 3)
+            new.append(places[:, [0, 1, 2, 1]])
+            if sum(map(len, new)) >= 2 * PLACES:
+                held, found = link(np.concatenate([held, *new]), len(held))
+                yield from found
+                new = []
+    if new:
+        yield from link(np.concatenate([held, *new]), len(held))[1]
+
+
+def likely_clusters(items: DataFrame, n_places: int, differing: int) -> DataFrame:
+    """``id, cluster`` as in :func:`candidate_clusters`, of items that also have ``bits`` (long).
+
+    Two items of a band hold a cluster together only if they differ in at most
+    ``differing`` bits.  Otherwise chance would join unrelated items into ever
+    larger clusters as the corpus grows.  ``n_places``, about the number of
+    items times that of bands, decides how many tasks share the work.
+    """
+    tasks = 1 + n_places // PLACES
+    path = scratch_path(items.sparkSession, "links")  # which items are linked depends on their order, so links are stored
+    (items.select("id", "bands", "bits").mapInArrow(lambda batches: _dealt(batches, tasks), "task int, places binary")
+     .repartitionById(tasks, "task").mapInArrow(lambda batches: _likely_links(batches, differing), "a long, b long")
+     .write.parquet(path))
+    return _clusters(items.sparkSession.read.parquet(path))
+
+
+def _clusters(links: DataFrame) -> DataFrame:
+    return connected_components(links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+
+
+def candidate_clusters(items: DataFrame) -> DataFrame:
+    """``id, cluster`` of the ``items`` (``id`` long, ``bands`` array of int) that share a band with another."""
+    return _clusters(links_to_first(
         items.where("id IS NOT NULL").select(F.posexplode("bands").alias("place", "hash"), "id")
-        .select((F.shiftleft(F.col("place").cast("long"), 32) + F.col("hash")).alias("band"), "id"))
-    return connected_components(likely(links), "a", "b").select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+        .select((F.shiftleft(F.col("place").cast("long"), 32) + F.col("hash")).alias("band"), "id")))
 
 
 def _compare(ids: np.ndarray, own: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray | None,

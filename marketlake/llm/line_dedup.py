@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.clusters import candidate_clusters, links_to_first, verified_links
+from marketlake.llm.clusters import likely_clusters, links_to_first, verified_links
 from marketlake.llm.columns import keep_columns
 from marketlake.llm.text import WHITE_SPACE, LOWER, RangeHash, bands, character_shingles, min_hashes, mix, runs, text_chunks
 from marketlake.operators.graph import connected_components
@@ -98,6 +98,7 @@ def _lines(docs: DataFrame) -> DataFrame:
                 if not len(starts):
                     continue
                 keys, first, same = np.unique(RangeHash(LOWER[data])(starts, ends), return_index=True, return_inverse=True)
+                first.sort()  # by place, which is faster to read
                 once = np.full(len(same), -1)
                 once[first] = np.arange(len(first))
                 once = pa.array(once, mask=once < 0)  # bands and rests stand by one of several equal lines
@@ -114,20 +115,17 @@ def _lines(docs: DataFrame) -> DataFrame:
         cut, "row long, doc_id long, line int, key long, bands array<int>, bits long, rests array<long>")
 
 
-def _line_sets(column: pa.Array) -> list[tuple[list[np.ndarray], None]]:
-    """The shingles of each line."""
+def _line_sets(column: pa.Array) -> list[tuple[list[np.ndarray], np.ndarray]]:
+    """The shingles of each line, and one bit of every min-hash."""
     sets: list[np.ndarray] = []
+    bits = [np.zeros((0, HASHES), np.uint8)]
     for _, _, data, offsets in text_chunks(column):
         values, sizes = character_shingles(data, offsets[:-1], offsets[1:], WIDTH)
-        sets += map(np.unique, np.split(values, np.cumsum(sizes)[:-1]))
-    return [(sets, None)]
-
-
-def _likely(links: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``links`` whose lines agree in enough bits."""
-    a, b = (distinct.select(F.col("key").alias(c), F.col("bits").alias(f"{c}_bits")) for c in "ab")
-    differing = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits")))
-    return links.distinct().join(a, "a").join(b, "b").where(differing <= HASHES - AGREEING).select("a", "b")
+        for line in np.split(values, np.cumsum(sizes)[:-1]):
+            line = np.sort(line)
+            sets.append(line[np.concatenate(([True], line[1:] != line[:-1]))])
+        bits.append((min_hashes(values, sizes, HASHES) & np.uint64(1)).astype(np.uint8))
+    return [(sets, np.concatenate(bits))]
 
 
 def _one_apart(lines: DataFrame) -> DataFrame:
@@ -155,18 +153,19 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     lines = spark.read.parquet(path)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "line")
     path = scratch_path(spark, "distinct")
-    lines.groupBy("key").agg(F.min(place).alias("place"), F.max("bits").alias("bits")).write.parquet(path)
+    lines.groupBy("key").agg(F.min(place).alias("place")).write.parquet(path)
     distinct = spark.read.parquet(path)
 
-    clusters = candidate_clusters(lines.where("bands IS NOT NULL").select(F.col("key").alias("id"), "bands"),
-                                  lambda links: _likely(links, distinct))
+    signatures = (lines.where("bands IS NOT NULL").groupBy(F.col("key").alias("id"))
+                  .agg(F.first("bands").alias("bands"), F.first("bits").alias("bits")))
+    clusters = likely_clusters(signatures, distinct.count() * len(DEALS) * HASHES // BAND_ROWS, HASHES - AGREEING)
     wanted = (distinct.join(clusters, F.col("key") == F.col("id"))
               .groupBy("place.row").agg(F.collect_list(F.struct("key", "place.line")).alias("wanted")))
     texts = (docs.select(_row().alias("row"), F.split("text", "\n").alias("lines"))
              .join(wanted.hint("shuffle_hash"), "row")
              .select("lines", F.explode("wanted").alias("w"))
              .select(F.col("w.key").alias("id"), F.get("lines", F.col("w.line")).alias("text")).where("text IS NOT NULL"))
-    links = verified_links(texts, clusters, _line_sets, percent).unionByName(_one_apart(lines))
+    links = verified_links(texts, clusters, _line_sets, percent, [(HASHES, AGREEING)]).unionByName(_one_apart(lines))
     groups = connected_components(links, "a", "b")
     kept = distinct.join(groups, F.col("key") == F.col("node"), "left").select(
         "key", "place", F.coalesce("component", "key").alias("component"))

@@ -124,9 +124,13 @@ def character_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, w
     places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
     first, last = np.searchsorted(places, starts), np.searchsorted(places, ends)
     sizes = np.maximum(1, last - first - width + 1)
-    at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(first, sizes)
-    until = np.minimum(at + width, np.repeat(last, sizes))
-    return hashed(places[at], places[until]), sizes
+    opens = np.cumsum(sizes) - sizes
+    at = np.arange(sizes.sum()) + np.repeat(first - opens, sizes)
+    short = last - first < width
+    at[opens[short]] = 0
+    found = hashed(places[:-width], places[width:])[at] if not short.all() else np.empty(len(at), np.uint64)
+    found[opens[short]] = hashed(starts[short], ends[short])
+    return found, sizes
 
 
 def min_hashes(values: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
