@@ -24,7 +24,7 @@ BLOCK = 400
 #: Texts of a band that all others of it are compared with by their bits; the rest are linked without.
 LEADERS = 64
 #: Places of texts in bands that a task sorts at once.
-PLACES = 2_000_000
+PLACES = 1_000_000
 
 #: For every way to compare texts: distinct sorted shingles of each text, and a signature row for each or None.
 #: A text without shingles takes no part in that way.

@@ -41,10 +41,11 @@ AGREEING = 42
 ONE_APART = (20, 40)
 
 
-def _lengths(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Characters in each byte range."""
+def _short_lengths(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Characters in each byte range that has as many as ``ONE_APART`` says, else 0."""
     before = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-    return before[ends] - before[starts]
+    sizes = before[ends] - before[starts]
+    return np.where((sizes >= ONE_APART[0]) & (sizes <= ONE_APART[1]), sizes, 0)
 
 
 def _ragged(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -59,22 +60,31 @@ def _line_bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
     return _ragged(found.ravel(), np.full(len(found), found.shape[1])), pa.array(bits.view(np.int64))
 
 
-def _without_one(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    """For lines of ``ONE_APART`` characters: hashes of both halves, then for every character of its place and the rest of the line."""
-    sizes = _lengths(data, starts, ends)
-    sizes[(sizes < ONE_APART[0]) | (sizes > ONE_APART[1])] = 0
-    places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-    number = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    at = number + np.repeat(np.searchsorted(places, starts), sizes)
-    hashed = RangeHash(LOWER[data])
-    left, right = hashed(np.repeat(starts, sizes), places[at]), hashed(places[at + 1], np.repeat(ends, sizes))
-    rests = mix(mix(left + number.astype(np.uint64)) + right)
+def _halves(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """Hashes of both halves of each short line.  If two differ in one character, one half is equal."""
+    sizes = _short_lengths(data, starts, ends)
     of, short = np.flatnonzero(sizes), sizes[sizes > 0]
+    places, hashed = np.flatnonzero((data & 0xC0) != 0x80), RangeHash(LOWER[data])
     middle = places[np.searchsorted(places, starts[of]) + short // 2]
     salt = short.astype(np.uint64) * np.uint64(2)
-    halves = np.stack((mix(hashed(starts[of], middle) + salt), mix(hashed(middle, ends[of]) + salt + np.uint64(1))), 1)
-    found = np.insert(rests, np.repeat(np.cumsum(short) - short, 2), halves.ravel())
-    return _ragged(found.view(np.int64), sizes + 2 * (sizes > 0))
+    found = np.stack((mix(hashed(starts[of], middle) + salt), mix(hashed(middle, ends[of]) + salt + np.uint64(1))), 1)
+    return _ragged(found.ravel().view(np.int64), 2 * (sizes > 0))
+
+
+def _without_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``band, id``: for every character of each short line (id, text), a hash of its place and the rest of the line."""
+    for batch in batches:
+        for row, end, data, offsets in text_chunks(batch.column(1)):
+            starts, ends = offsets[:-1], offsets[1:]
+            sizes = _short_lengths(data, starts, ends)
+            places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+            number = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            at = number + np.repeat(np.searchsorted(places, starts), sizes)
+            hashed = RangeHash(LOWER[data])
+            left, right = hashed(np.repeat(starts, sizes), places[at]), hashed(places[at + 1], np.repeat(ends, sizes))
+            rests = mix(mix(left + number.astype(np.uint64)) + right)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rests.view(np.int64)), batch.column(0).take(pa.array(np.repeat(np.arange(row, end), sizes)))], ["band", "id"])
 
 
 def _row() -> Column:
@@ -83,7 +93,7 @@ def _row() -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, line, key, bands, bits, rests`` of every line with a visible character; lines count from 0."""
+    """``row, doc_id, line, key, bands, bits, halves`` of every line with a visible character; lines count from 0."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, data, offsets in text_chunks(batch.column(1)):
@@ -101,18 +111,18 @@ def _lines(docs: DataFrame) -> DataFrame:
                 first.sort()  # by place, which is faster to read
                 once = np.full(len(same), -1)
                 once[first] = np.arange(len(first))
-                once = pa.array(once, mask=once < 0)  # bands and rests stand by one of several equal lines
+                once = pa.array(once, mask=once < 0)  # bands and halves stand by one of several equal lines
                 same = pa.array(same)
                 rows = pa.array(rows + row)
                 found, bits = _line_bands(data, starts[first], ends[first])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(2).take(rows), batch.column(0).take(rows).cast(pa.int64()), pa.array(number.astype(np.int32)),
                     pa.array(keys.view(np.int64)).take(same), found.take(once), bits.take(once),
-                    _without_one(data, starts[first], ends[first]).take(once)],
-                    ["row", "doc_id", "line", "key", "bands", "bits", "rests"])
+                    _halves(data, starts[first], ends[first]).take(once)],
+                    ["row", "doc_id", "line", "key", "bands", "bits", "halves"])
 
     return docs.select("doc_id", "text", _row().alias("row")).mapInArrow(
-        cut, "row long, doc_id long, line int, key long, bands array<int>, bits long, rests array<long>")
+        cut, "row long, doc_id long, line int, key long, bands array<int>, bits long, halves array<long>")
 
 
 def _line_sets(column: pa.Array) -> list[tuple[list[np.ndarray], np.ndarray]]:
@@ -128,14 +138,11 @@ def _line_sets(column: pa.Array) -> list[tuple[list[np.ndarray], np.ndarray]]:
     return [(sets, np.concatenate(bits))]
 
 
-def _one_apart(lines: DataFrame) -> DataFrame:
-    """``a, b``: links between lines (``key``, ``rests``) that differ in one character."""
-    short = lines.where("size(rests) > 0")
-    halves = short.select(F.explode(F.slice("rests", 1, 2)).alias("half"), "key")
-    shared = halves.groupBy("half").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("half")
-    near = halves.join(shared, "half", "left_semi").select("key").distinct()
-    rests = short.join(near, "key", "left_semi").select(F.explode(F.slice("rests", F.lit(3), F.size("rests"))).alias("band"), F.col("key").alias("id"))
-    return links_to_first(rests)
+def _sharing_a_half(lines: DataFrame) -> DataFrame:
+    """``id`` of the short ``lines`` (``key``, ``halves``) that share a half with a different one."""
+    halves = lines.select(F.explode("halves").alias("half"), F.col("key").alias("id"))
+    shared = halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("half")
+    return halves.join(shared, "half", "left_semi").select("id")
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -159,13 +166,18 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     signatures = (lines.where("bands IS NOT NULL").groupBy(F.col("key").alias("id"))
                   .agg(F.first("bands").alias("bands"), F.first("bits").alias("bits")))
     clusters = likely_clusters(signatures, distinct.count() * len(DEALS) * HASHES // BAND_ROWS, HASHES - AGREEING)
-    wanted = (distinct.join(clusters, F.col("key") == F.col("id"))
+    candidates = clusters.select("id").unionByName(_sharing_a_half(lines)).distinct()
+    wanted = (distinct.join(candidates, F.col("key") == F.col("id"))
               .groupBy("place.row").agg(F.collect_list(F.struct("key", "place.line")).alias("wanted")))
-    texts = (docs.select(_row().alias("row"), F.split("text", "\n").alias("lines"))
-             .join(wanted.hint("shuffle_hash"), "row")
-             .select("lines", F.explode("wanted").alias("w"))
-             .select(F.col("w.key").alias("id"), F.get("lines", F.col("w.line")).alias("text")).where("text IS NOT NULL"))
-    links = verified_links(texts, clusters, _line_sets, percent, [(HASHES, AGREEING)]).unionByName(_one_apart(lines))
+    path = scratch_path(spark, "candidates")
+    (docs.select(_row().alias("row"), F.split("text", "\n").alias("lines"))
+     .join(wanted.hint("shuffle_hash"), "row")
+     .select("lines", F.explode("wanted").alias("w"))
+     .select(F.col("w.key").alias("id"), F.get("lines", F.col("w.line")).alias("text")).where("text IS NOT NULL")
+     .write.parquet(path))
+    texts = spark.read.parquet(path)
+    one_apart = links_to_first(texts.select("id", "text").mapInArrow(_without_one, "band long, id long"))
+    links = verified_links(texts, clusters, _line_sets, percent, [(HASHES, AGREEING)]).unionByName(one_apart)
     groups = connected_components(links, "a", "b")
     kept = distinct.join(groups, F.col("key") == F.col("node"), "left").select(
         "key", "place", F.coalesce("component", "key").alias("component"))
