@@ -108,16 +108,20 @@ def _monthly_view(t: DataFrame) -> DataFrame:
 
 def stream_category_sales(spark: SparkSession, root: str, store: FolderStore, checkpoint: str,
                           products: DataFrame) -> DataFrame:
-    """Category sales kept current as purchases stream in (categories from static listings)."""
+    """Category sales kept current as purchases stream in (categories from static listings).
+
+    Categories are looked up batch by batch: Spark cannot keep a batch for several
+    readers if it comes out of a sort-merge join with the listings.
+    """
     counted = (read_stream(spark, root, "purchases").where(is_counted_sale())
                .select("purchase_id", "product_id", "amount")
-               .dropDuplicates(["purchase_id"])
-               .join(products.select("product_id", "category"), "product_id"))
+               .dropDuplicates(["purchase_id"]))
+    categories = products.select("product_id", "category")
     totals = AdditiveTotals(store, "category_sales_totals", ["category"], _sale_measures(),
                             {"unique_products_sold": "product_id"})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        totals.add(batch, batch_id)
+        totals.add(batch.join(categories, "product_id"), batch_id)
         t = totals.read()
         store.replace("category_sales", t.select(
             "category", F.col("orders").cast("bigint").alias("total_sales"),

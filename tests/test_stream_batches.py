@@ -66,6 +66,21 @@ def test_batches_equal_one_run(spark, name):
     assert_same_rows(rows, duck_rows(whole, sql))
 
 
+def test_category_sales_when_listings_are_too_many_to_broadcast(spark):
+    root, state = tempfile.mkdtemp(prefix="marketlake-listings-"), tempfile.mkdtemp(prefix="marketlake-state-")
+    products = spark.sql("SELECT id AS product_id, if(id < 3, 'books', 'toys') AS category FROM range(5)")
+    spark.sql("""SELECT id AS purchase_id, id % 4 AS product_id, 1L AS buyer_id, 2L AS seller_id, CAST(10 AS DECIMAL(10,2)) AS amount,
+                 'paid' AS status, TIMESTAMP_NTZ '2025-01-01' AS created_at, CAST(NULL AS TIMESTAMP_NTZ) AS paid_at,
+                 CAST(NULL AS TIMESTAMP_NTZ) AS delivered_at FROM range(8)""").write.parquet(f"{root}/purchases.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = streams.stream_category_sales(spark, root, FolderStore(spark, f"{state}/tables"), f"{state}/checkpoints", products).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted((r["category"], r["total_sales"], r["unique_products_sold"]) for r in rows) == [("books", 6, 3), ("toys", 2, 1)]
+
+
 def test_alerts_are_raised_once_and_withdrawn(spark):
     """Made-up updates: deal 1 turns out late, is reported once, and a late row then shows that it was delivered."""
     root, state = tempfile.mkdtemp(prefix="marketlake-alerts-"), tempfile.mkdtemp(prefix="marketlake-state-")
