@@ -252,6 +252,21 @@ def test_packing_is_gapless_complete_and_tight(docs, rows):
     assert len(ends) <= len(bins)
 
 
+def test_packed_documents_hold_their_tokens(spark):
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    from tokenizers import Tokenizer
+
+    texts = {k: " ".join(["one more word"] * k) for k in range(9)}
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    want = {k: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for k, t in texts.items()}
+    packed = packing.packed_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), tokenizer_file, 10)
+    got = defaultdict(list)
+    for r in packed.orderBy("doc_id", "piece").collect():
+        assert len(r.ids) == 4 * r.length
+        got[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert got == want
+
+
 def test_fullest_combination_matches_all_subsets():
     rng = random.Random(2)
     for _ in range(60):
