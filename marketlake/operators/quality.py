@@ -11,10 +11,9 @@ All finders return the common violation shape
 which the job-specific outputs project.  Row rules (``not_null``, ``length``,
 ``domain``, ``time_order``, ``distinct_parties``) are evaluated in one
 narrow pass per table with no shuffle.  Key rules shuffle only keys:
-``unique`` counts values and joins the few repeated ones back, and
-``foreign_key`` reduces the child column to its distinct values (combined
-map-side, so a hot parent key costs one row per task), finds the orphan
-values with an anti join and only then selects the child rows holding them.
+``unique`` counts values, and ``foreign_key`` groups child values and parent
+keys together (combined map-side, so a hot parent key costs one row per task).
+Only the values that break a rule, mostly few, are joined back to their rows.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.exact import trimmed_length
+from marketlake.operators.keys import materialize
 from marketlake.schema import SHOP_SPECS, TableSpec
 
 VIOLATION_COLUMNS = ("table_name", "rule", "column_name", "row_key", "value")
@@ -108,44 +108,52 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
             .where(F.col("occurrences") > 1))
 
 
-def unique_violations(df: DataFrame, spec: TableSpec, columns: tuple[str, ...] | None = None,
-                      existing: DataFrame | None = None) -> DataFrame:
-    """Rows whose value in a unique column repeats, in the table or in ``existing``."""
-    cols = (spec.key, *spec.unique) if columns is None else columns
-    frames = []
-    for c in cols:
-        bad = repeated_values(df, c).select(c)
-        if existing is not None:
-            stored = existing.select(c).where(F.col(c).isNotNull()).distinct()
-            bad = bad.unionByName(df.select(c).join(stored, c, "left_semi")).distinct()
-        rows = df.select(spec.key, c).join(bad, c, "left_semi")
-        frames.append(rows.select(F.lit(spec.name).alias("table_name"), F.lit("unique").alias("rule"),
-                                  F.lit(c).alias("column_name"),
-                                  F.col(spec.key).cast("bigint").alias("row_key"),
-                                  F.col(c).cast("string").alias("value")))
-    return union_all(frames)
+def clashing_values(df: DataFrame, column: str, existing: DataFrame | None = None) -> DataFrame:
+    """Non-NULL values of ``column`` on several rows of ``df``, or on one and also in ``existing``."""
+    rows = df.select(column, F.lit(1).alias("_given"))
+    if existing is not None:
+        rows = rows.unionByName(existing.select(column, F.lit(0).alias("_given")))
+    return (rows.where(F.col(column).isNotNull()).groupBy(column)
+            .agg(F.sum("_given").alias("_given"), F.count(F.lit(1)).alias("_all"))
+            .where("_given > 1 OR _given = 1 AND _all > 1").select(column))
 
 
 def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Distinct non-NULL values of ``child.column`` with no equal ``parent_key``."""
-    values = child.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    keys = parent.select(F.col(parent_key).alias("_v")).where(F.col("_v").isNotNull())
-    return values.join(keys, "_v", "left_anti")
+    both = child.select(column, F.lit(False).alias("_known")).union(parent.select(parent_key, F.lit(True)))
+    return (both.where(F.col(column).isNotNull()).groupBy(column).agg(F.max("_known").alias("_known"))
+            .where(~F.col("_known")).select(column))
+
+
+def _rows_holding(df: DataFrame, spec: TableSpec, rule: str, values: dict[str, DataFrame]) -> DataFrame:
+    """The rows of ``df`` that hold one of the ``values`` of a column, as violations of ``rule``.
+
+    The values are written first.  Spark then knows how many there are, and
+    does not sort the whole table to find the rows of a few.
+    """
+    if not values:
+        return empty_violations(df.sparkSession)
+    written = materialize(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), values.values()), "broken-values")
+    frames = []
+    for c in values:
+        rows = df.select(F.col(spec.key).alias("_key"), F.col(c).alias("_value")).join(
+            written.select(F.col(c).alias("_value")).where(F.col("_value").isNotNull()), "_value", "left_semi")
+        frames.append(rows.select(F.lit(spec.name).alias("table_name"), F.lit(rule).alias("rule"), F.lit(c).alias("column_name"),
+                                  F.col("_key").cast("bigint").alias("row_key"), F.col("_value").cast("string").alias("value")))
+    return union_all(frames)
+
+
+def unique_violations(df: DataFrame, spec: TableSpec, columns: tuple[str, ...] | None = None,
+                      existing: DataFrame | None = None) -> DataFrame:
+    """Rows whose value in a unique column repeats, in the table or in ``existing``."""
+    cols = (spec.key, *spec.unique) if columns is None else columns
+    return _rows_holding(df, spec, "unique", {c: clashing_values(df, c, existing) for c in cols})
 
 
 def foreign_key_violations(child: DataFrame, spec: TableSpec,
                            parents: dict[str, DataFrame]) -> DataFrame:
-    frames = []
-    for fk in spec.foreign_keys:
-        orphans = orphan_values(child, fk.column, parents[fk.parent], fk.parent_key)
-        rows = (child.select(spec.key, fk.column)
-                .join(orphans, F.col(fk.column) == F.col("_v"), "left_semi"))
-        frames.append(rows.select(F.lit(spec.name).alias("table_name"),
-                                  F.lit("foreign_key").alias("rule"),
-                                  F.lit(fk.column).alias("column_name"),
-                                  F.col(spec.key).cast("bigint").alias("row_key"),
-                                  F.col(fk.column).cast("string").alias("value")))
-    return union_all(frames) if frames else empty_violations(child.sparkSession)
+    return _rows_holding(child, spec, "foreign_key", {
+        fk.column: orphan_values(child, fk.column, parents[fk.parent], fk.parent_key) for fk in spec.foreign_keys})
 
 
 # -- finders shaped for the check jobs --------------------------------------------

@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+from marketlake.operators import quality
 from marketlake.plans import accounts, batch_rows
 from marketlake.schema import SHOP_SPECS
 from marketlake.sources.store import FolderStore
@@ -100,6 +101,17 @@ def test_rejected_rows_take_their_dependants_with_them(spark):
         assert [store.read(f"{n}_quarantine").count() for n in SHOP_SPECS] == [2, 2, 2, 1, 1]
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_orphans_are_found_without_sorting_the_tables(spark):
+    tables = _tables(spark, users=[_user(1, "a@x.test", "01")], products=[_product(1, 1), _product(2, 7)])
+    found = quality.check_foreign_key(Shop(**tables))
+    assert "SortMergeJoin" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [("products", "seller_id", 2, 7)]
+
+
 def test_accounts_merge_along_chains_and_references_move(spark):
     shop = Shop(**_tables(
         spark,
