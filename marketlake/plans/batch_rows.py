@@ -100,23 +100,28 @@ def load_valid_rows(spark: SparkSession, tables: dict[str, DataFrame], store: Fo
     accepted: dict[str, DataFrame] = {}
     shown = []
     for name, spec in SHOP_SPECS.items():
-        rows = tables[name].select(*spec.columns).distinct()
-        broken = [quality.row_violations(rows, spec).select("row_key", "rule")]
-        if name == "users":
-            holders = rows.withColumnRenamed(spec.key, "line_no")
-            nobody = spark.createDataFrame([], USERS.schema)
-            broken.append(signup_unique_violations(holders, nobody, earlier_only=True)
-                          .select(F.col("line_no").alias("row_key"), "rule"))
-        if spec.foreign_keys:
-            broken.append(quality.foreign_key_violations(rows, spec, accepted).select("row_key", "rule"))
-        reasons = quality.union_all(broken).groupBy("row_key").agg(F.array_sort(F.collect_set("rule")).alias("reasons"))
-        outcome = write_list(store, f"{name}_outcome", batch_id, (
-            rows.join(reasons, F.col(spec.key) == F.col("row_key"), "left").drop("row_key")
-            .withColumn("accepted", F.col("reasons").isNull())
-            .withColumn("reasons", F.coalesce("reasons", F.array().cast("array<string>")))))
-        accepted[name] = outcome.where("accepted").select(*spec.columns)
-        store.append_once(name, accepted[name], batch_id)
-        store.append_once(f"{name}_quarantine", outcome.where("NOT accepted").drop("accepted"), batch_id)
-        shown.append(outcome.select(F.lit(name).alias("table_name"), F.col(spec.key).alias("row_key"),
-                                    "accepted", "reasons"))
+        rows, quarantine = tables[name].select(*spec.columns), f"{name}_quarantine"
+        if not (store.has_batch(name, batch_id) and store.has_batch(quarantine, batch_id)):
+            broken = write_list(store, f"{name}_reasons", batch_id, _broken_rules(rows, spec, accepted))
+            is_broken = F.col(spec.key) == F.col("row_key")
+            store.append_once(name, rows.join(broken, is_broken, "left_anti").distinct(), batch_id)
+            store.append_once(quarantine, rows.join(broken, is_broken).drop("row_key").distinct(), batch_id)
+        accepted[name] = store.read_batch(name, batch_id)
+        for table, reasons in ((accepted[name], F.array().cast("array<string>")),
+                               (store.read_batch(quarantine, batch_id), F.col("reasons"))):
+            shown.append(table.select(F.lit(name).alias("table_name"), F.col(spec.key).alias("row_key"),
+                                      F.lit(table is accepted[name]).alias("accepted"), reasons.alias("reasons")))
     return quality.union_all(shown)
+
+
+def _broken_rules(rows: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame]) -> DataFrame:
+    """``row_key, reasons`` of the rows that break a rule; references count only to ``accepted`` rows."""
+    broken = [quality.row_violations(rows, spec).select("row_key", "rule")]
+    if spec.name == "users":
+        holders = rows.withColumnRenamed(spec.key, "line_no")
+        nobody = rows.sparkSession.createDataFrame([], USERS.schema)
+        broken.append(signup_unique_violations(holders, nobody, earlier_only=True)
+                      .select(F.col("line_no").alias("row_key"), "rule"))
+    if spec.foreign_keys:
+        broken.append(quality.foreign_key_violations(rows, spec, accepted).select("row_key", "rule"))
+    return quality.union_all(broken).groupBy("row_key").agg(F.array_sort(F.collect_set("rule")).alias("reasons"))
