@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -154,15 +154,17 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[tuple[di
     return plan
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length", told_by: Sequence[str] = ()) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: their places in as few sequences as can be found.
 
     Lengths lie between 1 and ``capacity``.  ``pieces`` is read more than once,
-    so it should be a written table.  Other columns are kept.
+    so it should be a written table.  Other columns are kept.  ``told_by`` names
+    those that tell pieces apart, if not all do; pieces equal in them are interchangeable.
     """
     salts = max(8, math.ceil(pieces.count() / GROUP_ROWS))
-    pieces = pieces.drop("sequence_id", "offset").withColumn(
-        "_salt", F.pmod(F.xxhash64(*(c for c in pieces.columns if c not in ("sequence_id", "offset"))), F.lit(salts)))
+    pieces = pieces.drop("sequence_id", "offset")
+    told_by = told_by or pieces.columns
+    pieces = pieces.withColumn("_salt", F.pmod(F.xxhash64(*told_by), F.lit(salts)))
     groups = pieces.groupBy(F.col(length).alias("_length"), F.col("_salt").alias("_group")).agg(F.count("*").alias("n"))
     before = Window.partitionBy("_length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     groups = groups.withColumn("_before", F.coalesce(F.sum("n").over(before), F.lit(0))).checkpoint()
@@ -182,7 +184,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
         (np.array(keys, np.int64)[order], np.array(places, np.int64).reshape(-1, 3)[order]))
 
     numbered = (pieces.withColumn("_number", F.row_number().over(
-        Window.partitionBy(length, "_salt").orderBy(*(c for c in pieces.columns if c != "_salt"))))
+        Window.partitionBy(length, "_salt").orderBy(*told_by)))
         .join(groups, (F.col(length) == F.col("_length")) & (F.col("_salt") == F.col("_group")))
         .withColumn("_number", F.col("_number") - 1 + F.col("_before"))
         .drop("_salt", "_length", "_group", "n", "_before"))
@@ -206,10 +208,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """The token ids of every piece of every document, and where they lie.
+    """The token ids of every piece of every document, their checksum, and where they lie.
 
     A sequence is the ``ids`` (as in :func:`token_pieces`) of its pieces by ``offset``.
     """
-    pieces = materialize(token_pieces(docs, tokenizer_file, capacity).withColumn("_piece", F.monotonically_increasing_id()), "pieces")
-    places = pack(pieces.drop("ids"), capacity)  # the ids are heavy, and follow when all places are known
+    told_by = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    pieces = materialize(token_pieces(docs, tokenizer_file, capacity).withColumn("ids_crc32", F.crc32("ids")).select(
+        *told_by, "ids", F.monotonically_increasing_id().alias("_piece")), "pieces")
+    places = pack(pieces.drop("ids"), capacity, told_by=told_by)  # the ids are heavy, and follow when all places are known
     return places.join(pieces.select("_piece", "ids"), "_piece").drop("_piece")

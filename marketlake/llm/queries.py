@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.llm import near_duplicates as near_dup
 from marketlake.llm import (credentials, decontamination, language_id, line_dedup, packing, quality_model, quality_rules,
@@ -27,7 +26,7 @@ def _tokenizer(name: str) -> str:
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Place all documents in sequences of 4096 tokens, as few as can be found."""
     packed = packing.packed_documents(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"))
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
