@@ -112,6 +112,14 @@ def test_orphans_are_found_without_sorting_the_tables(spark):
     assert [tuple(r) for r in found.collect()] == [("products", "seller_id", 2, 7)]
 
 
+def test_repeated_values_are_found_without_sorting_the_tables(spark):
+    tables = _tables(spark, users=[_user(1, "a@x.test", "01"), _user(2, "a@x.test", "02"), _user(3, "c@x.test", "03")])
+    stored = spark.createDataFrame([_user(9, "z@x.test", "03")], SHOP_SPECS["users"].schema)
+    found = quality.unique_violations(tables["users"], SHOP_SPECS["users"], existing=stored).select("column_name", "row_key")
+    assert "SortMergeJoin" not in _plan(found)
+    assert sorted(map(tuple, found.collect())) == [("email", 1), ("email", 2), ("phone", 3)]
+
+
 def test_accounts_merge_along_chains_and_references_move(spark):
     shop = Shop(**_tables(
         spark,
