@@ -39,3 +39,19 @@ def test_likely_links_connect_all_likely_pairs(monkeypatch, leaders, places):
     for (a, bands, bits), (b, others, more) in itertools.combinations(items, 2):
         if any(x == y for x, y in zip(bands, others)) and (bits ^ more).bit_count() <= 1:
             assert root[a] == root[b]
+
+
+def test_few_texts_are_compared_like_many(monkeypatch):
+    """Small clusters, some dealt out in two blocks, some with empty sets, against all pairs."""
+    monkeypatch.setattr(clusters, "SHINGLES", 60)
+    rng = np.random.default_rng(5)
+    groups = np.array([(c, 0, c % 2) for c in range(60) for _ in range(1 + c % clusters.FEW)])
+    own = rng.integers(0, 2, len(groups)) * groups[:, 2]
+    sets = [np.flatnonzero(rng.random(12) < rng.choice([0, 0.8, 0.9])).astype(np.uint64) for _ in groups]
+    bits = rng.integers(0, 2, (len(groups), 6))
+    a, b = clusters._compare_few(groups, own, sets, bits, 70, [(6, 3)])
+    want = {(i, j) for i, j in itertools.combinations(range(len(groups)), 2)
+            if (groups[i] == groups[j]).all() and (own[i] != own[j] or not groups[i, 2]) and len(sets[i]) and len(sets[j])
+            and (bits[i] == bits[j]).sum() >= 3
+            and 100 * len(np.intersect1d(sets[i], sets[j])) >= 70 * len(np.union1d(sets[i], sets[j]))}
+    assert set(zip(a.tolist(), b.tolist())) == want and len(want) > 20
