@@ -104,32 +104,42 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     return x.select("node", (F.col("x") / total).alias("score"))
 
 
-def core_numbers(links: DataFrame, steps_per_check: int = 5) -> DataFrame:
+def core_numbers(links: DataFrame, full_steps: int = 5) -> DataFrame:
     """``node, density`` for undirected ``links`` (``a``, ``b``; each once, no loops).
 
     ``density`` is the largest k for which the node lies in a set of nodes that
     all have at least k links inside it.  Every node starts with its number of
     links and then takes the largest k such that k neighbours have at least k.
-    Values only fall, so the loop ends when several steps change nothing.
-    Neighbours are counted per value, so a node with very many of them never
-    meets all of them in one task.
+    Values only fall, and after ``full_steps`` few still do.  From then on only
+    nodes are looked at again of which a neighbour just fell below their own
+    value; the loop ends when there are none.  Neighbours are counted per value,
+    so a node with very many of them never meets all of them in one task.
     """
     both = materialize(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "both-ways")
     at_least = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("density")).rowsBetween(Window.unboundedPreceding, 0))
 
-    def step(cores: DataFrame) -> DataFrame:
-        counts = both.join(cores.withColumnRenamed("node", "b"), "b").groupBy("a", "density").agg(F.count("*").alias("n"))
+    def step(cores: DataFrame, near: DataFrame = both) -> DataFrame:
+        counts = near.join(cores.withColumnRenamed("node", "b"), "b").groupBy("a", "density").agg(F.count("*").alias("n"))
         return counts.withColumn("n", at_least).groupBy(F.col("a").alias("node")).agg(
             F.max(F.least("density", "n")).cast("int").alias("density"))
 
-    cores = materialize(both.groupBy(F.col("a").alias("node")).agg(F.count("*").cast("int").alias("density")), "cores")
-    while True:
-        before, lower = cores, cores
-        for _ in range(steps_per_check):
-            lower = step(lower)
-        cores = materialize(lower, "cores")
-        if cores.join(before, ["node", "density"], "left_anti").isEmpty():
-            return cores
+    def fallen(lower: DataFrame, cores: DataFrame) -> DataFrame:
+        return materialize(lower.join(cores.withColumnRenamed("density", "before"), "node").where("density < before"), "fallen")
+
+    before = both.groupBy(F.col("a").alias("node")).agg(F.count("*").cast("int").alias("density"))
+    for _ in range(full_steps - 1):
+        before = step(before)
+    before = materialize(before, "cores")
+    cores = materialize(step(before), "cores")
+    fell = fallen(cores, before)
+    while not fell.isEmpty():
+        lost = both.join(fell.select(F.col("node").alias("b"), F.col("density").alias("now"), "before"), "b")
+        touched = materialize(lost.join(cores.withColumnRenamed("node", "a"), "a")
+                              .where("now < density AND density <= before").select("a").distinct(), "touched")
+        fell = fallen(step(cores, both.join(touched, "a", "left_semi")), cores)
+        cores = materialize(cores.join(fell.select("node", F.col("density").alias("now")), "node", "left")
+                            .select("node", F.coalesce("now", "density").alias("density")), "cores")
+    return cores
 
 
 def core_groups(links: DataFrame, cores: DataFrame) -> DataFrame:

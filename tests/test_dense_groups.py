@@ -9,6 +9,7 @@ from itertools import combinations, permutations
 import pytest
 
 from marketlake import jobs
+from marketlake.operators import graph
 from marketlake.operators.graph import core_groups, core_numbers, directed_triangles
 from marketlake.sources.tables import read_shop
 from tests.conftest import data_dir
@@ -53,6 +54,24 @@ def test_dense_groups_equal_peeling(spark):
     assert core_groups(df.limit(0), core_numbers(df.limit(0))).collect() == []
 
 
+def test_settled_nodes_are_not_looked_at_again(spark, monkeypatch):
+    """A chain falls from its ends, node by node; the dense groups beside it are left alone."""
+    links = {(k, k + 1) for k in range(24)} | {p for g in range(100, 200, 10) for p in combinations(range(g, g + 6), 2)}
+    looked_at = []
+
+    def written(df, name):
+        rows = materialize(df, name)
+        if name == "touched":
+            looked_at.append(rows.count())
+        return rows
+
+    materialize = graph.materialize
+    monkeypatch.setattr(graph, "materialize", written)
+    cores = core_numbers(spark.createDataFrame(sorted(links), "a long, b long"))
+    assert dict(cores.collect()) == {n: d for n, (d, _) in rings(links).items()}
+    assert looked_at and max(looked_at) <= 2
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_review_rings_equal_peeling(spark, folder):
     reviews = read_shop(spark, data_dir(folder)).reviews.select("reviewer_id", "reviewed_id").collect()
