@@ -55,3 +55,18 @@ def test_few_texts_are_compared_like_many(monkeypatch):
             and (bits[i] == bits[j]).sum() >= 3
             and 100 * len(np.intersect1d(sets[i], sets[j])) >= 70 * len(np.union1d(sets[i], sets[j]))}
     assert set(zip(a.tolist(), b.tolist())) == want and len(want) > 20
+
+
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_compared_texts_are_connected_as_all_similar_pairs_are(blocks):
+    rng = np.random.default_rng(blocks)
+    bases = [rng.integers(0, 1 << 40, 40) for _ in range(6)]
+    sets = [np.unique(np.where(rng.random(40) < 0.12, rng.integers(0, 1 << 40, 40), bases[k % 6])) for k in range(90)]
+    own, ids = np.arange(90) // 3 % blocks, np.arange(90) * 7
+    similar = {(a, b) for a, b in itertools.combinations(range(90), 2) if (blocks == 1 or own[a] != own[b])
+               and 100 * len(np.intersect1d(sets[a], sets[b])) >= 70 * len(np.union1d(sets[a], sets[b]))}
+    links = {tuple(sorted((int(a) // 7, int(b) // 7))) for a, b in clusters._compare(ids, own, sets, None, 70, [])}
+    root = list(range(90))
+    for a, b in links:
+        root = [root[b] if r == root[a] else r for r in root]
+    assert links <= similar and all(root[a] == root[b] for a, b in similar)

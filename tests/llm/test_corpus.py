@@ -12,10 +12,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlake.llm import (chat, credentials, decontamination, line_dedup, near_duplicates, packing, quality_model,
-                            quality_rules, substring_dedup, token_counts)
+                            quality_rules, substring_dedup, text, token_counts)
 
 DOCS = "doc_id long, text string, lang string, score double"
 SPACE_WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -164,6 +165,24 @@ def test_lines_with_changed_words_are_repeats(spark):
     assert {r.doc_id: r.removed for r in line_dedup.line_summary(table).collect()} == {0: [], 1: list(range(len(lines)))}
 
 
+def test_texts_are_hashed_once_for_all_that_lines_need(spark, monkeypatch):
+    class Docs:
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, step, schema):
+            return step
+
+    hashed = []
+    start = text.RangeHash.__init__
+    monkeypatch.setattr(text.RangeHash, "__init__", lambda self, data: hashed.append(len(data)) or start(self, data))
+    lines = "a line of some words\n\nand another one, longer\nA line of some words"
+    batch = pa.RecordBatch.from_arrays([pa.array([4, 5]), pa.array([lines, None]), pa.array([8, 9])], ["doc_id", "text", "row"])
+    found, = line_dedup._lines(Docs())(iter([batch]))
+    assert hashed == [len(lines)]
+    assert found.column("line").to_pylist() == [0, 2, 3] and found.column("n_lines").to_pylist() == [3, None, None]
+
+
 def test_lines_of_documents_with_shared_or_missing_ids(spark):
     texts = [(1, "a line of the first\nanother of it"), (None, "a line of the first\nonly here, zero"), (None, "unique words, one\nanother of it"),
              (7, "seventh has this\nthe end"), (7, "a line of the first\nclosing remark"), (None, None)]
