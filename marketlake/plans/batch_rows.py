@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import quality
-from marketlake.operators.keys import consecutive_ids
+from marketlake.operators.keys import consecutive_ids, enough_partitions, session_settings
 from marketlake.plans.loading import load_table, load_time, signup_unique_violations, write_list
 from marketlake.schema import SHOP_SPECS, USERS, TableSpec
 from marketlake.sources.store import FolderStore
@@ -75,11 +75,13 @@ def load_partial_rows(spark: SparkSession, batches: dict[str, DataFrame], store:
             rows = store.read(f"{kept}/{batch_id}")
         else:
             parent = BATCH_PARENTS.get(name, (None, None))[1]
-            rows = write_list(store, kept, batch_id, _completed(
-                with_review_names(batches[name]), spec, store.read(name, spec.schema), ids.get(parent), now))
-            load_table(spark, name, rows.select(*spec.columns), store,
-                       {fk.parent: store.read(fk.parent, SHOP_SPECS[fk.parent].schema) for fk in spec.foreign_keys},
-                       batch_id)
+            stored = store.read(name, spec.schema)
+            with session_settings(spark, enough_partitions(spark, batches[name].count() + stored.count())):
+                rows = write_list(store, kept, batch_id, _completed(
+                    with_review_names(batches[name]), spec, stored, ids.get(parent), now))
+                load_table(spark, name, rows.select(*spec.columns), store,
+                           {fk.parent: store.read(fk.parent, SHOP_SPECS[fk.parent].schema) for fk in spec.foreign_keys},
+                           batch_id)
         ids[name] = rows.select("source_id", F.col(spec.key).alias("new_id"))
         status = F.col("status") if "status" in spec.columns else F.lit(None).cast("string")
         shown.append(rows.select(F.lit(name).alias("table_name"), "source_id", F.col(spec.key).alias("new_id"),

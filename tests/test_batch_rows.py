@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
-from marketlake.operators import quality
+from marketlake.operators import keys, quality
 from marketlake.plans import accounts, batch_rows
 from marketlake.schema import SHOP_SPECS
 from marketlake.sources.store import FolderStore
@@ -66,6 +66,19 @@ def test_partial_rows_get_ids_defaults_and_new_references(spark):
     assert (new["price"], new["valid_from"], new["valid_to"], new["is_current"]) == (Decimal("0.00"), NOW, None, True)
 
 
+def test_larger_batches_are_shared_by_more_tasks(spark, monkeypatch):
+    name, used = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 2)
+    number = batch_rows.consecutive_ids
+    monkeypatch.setattr(batch_rows, "consecutive_ids", lambda *a, **k: used.append(int(spark.conf.get(name))) or number(*a, **k))
+    rows = [(k, 1, "books", "A", "good") for k in range(1, 2 * int(before) + 8)]
+    batch = spark.createDataFrame(rows, "source_id long, seller_id long, category string, title string, condition string")
+    got = batch_rows.load_partial_rows(spark, {"products": batch}, _seeded(spark), "b", now=NOW).collect()
+    assert {(r.source_id, r.new_id) for r in got} == {(k, 40 + k) for k, *_ in rows}
+    assert used == [1 + (len(rows) + 1) // 2] and used[0] > int(before) == int(spark.conf.get(name))
+
+
 def test_given_null_is_no_default_and_blocks_what_depends_on_it(spark):
     store = _seeded(spark)
     batches = {
